@@ -15,3 +15,19 @@ Layout:
 """
 
 __all__ = ["session"]
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value inside Python tasks.
+
+    Pandas functions defined here then run on executors that do not have the
+    package installed (no ``--py-files`` needed).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

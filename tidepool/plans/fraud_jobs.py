@@ -112,3 +112,10 @@ def daily_fraud_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: str
     outbox = audience_batches(fraud.audience_users(final), "is_offerwall_user", as_of)
     replace_table(outbox, os.path.join(out_dir, "audience_outbox"))
     return final
+
+
+def daily_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job into a fresh folder under the shared job folder and return the new block list."""
+    from tidepool.session import job_dir
+
+    return daily_fraud_job(spark, data_dir, job_dir(spark, "daily_fraud_job"))

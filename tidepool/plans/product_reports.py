@@ -168,15 +168,41 @@ def user_daily(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFr
     return rollups.user_daily(ev)
 
 
-def user_daily_refresh_job(spark: SparkSession, events: DataFrame, path: str, as_of: str = AS_OF, trailing_days: int = 3) -> None:
-    """Recompute the trailing days of the user-day rollup and replace those date partitions.
+def dates_to_refresh(events: DataFrame, as_of, trailing_days: int = 3, since=None) -> DataFrame:
+    """The trailing dates before ``as_of`` plus every date that received rows after ``since``.
 
-    Late events only ever add rows to a date, so re-running the last three
-    dates each time makes the stored table equal to a full rebuild.
+    Late rows (arriving up to days after their event) only change the dates
+    they belong to, so rebuilding exactly these partitions keeps the stored
+    rollup equal to a full rebuild.
     """
     d = lit_date(as_of)
-    recent = events.filter((F.col("date") >= F.date_sub(d, trailing_days)) & (F.col("date") < d))
-    refresh_partitions(rollups.user_daily(recent), path)
+    trailing = events.filter((F.col("date") >= F.date_sub(d, trailing_days)) & (F.col("date") < d)).select("date")
+    if since is not None:
+        late = events.filter((F.col("ingested_at") > F.lit(since).cast("timestamp")) & (F.col("date") < d)).select("date")
+        trailing = trailing.unionByName(late)
+    return trailing.distinct()
+
+
+def user_daily_refresh_job(spark: SparkSession, events: DataFrame, path: str, as_of: str = AS_OF, trailing_days: int = 3, since=None) -> None:
+    """Recompute the trailing days (and any date with newly arrived rows) and replace those date partitions."""
+    days = dates_to_refresh(events, as_of, trailing_days, since)
+    refresh_partitions(rollups.user_daily(events.join(F.broadcast(days), "date", "left_semi")), path)
+
+
+def user_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Build the rollup from rows that had arrived a week before ``as_of``, then refresh it at ``as_of``."""
+    from tidepool.session import job_dir
+
+    ev = Tables(spark, data_dir).game_events
+    path = os.path.join(job_dir(spark, "user_daily_refresh"), "user_daily")
+    first_run = "2026-01-25"
+    arrived = ev.filter(F.col("ingested_at") <= F.lit(first_run).cast("timestamp"))
+    refresh_partitions(rollups.user_daily(arrived.filter(F.col("date") < lit_date(as_of))), path)
+    user_daily_refresh_job(spark, ev, path, as_of, since=first_run)
+    return spark.read.parquet(path).select(
+        "distinct_id", "date", "events", "purchases", "purchase_revenue", "ad_revenue", "total_revenue",
+        "credits_spent", "first_chapter", "last_chapter",
+    )
 
 
 def event_summary_refresh_job(spark: SparkSession, events: DataFrame, path: str, as_of: str = AS_OF, trailing_days: int = 3) -> None:
