@@ -92,14 +92,51 @@ def user_attributes(installs: DataFrame, allow_list: DataFrame | None = None) ->
     )
 
 
-def _population_events(events: DataFrame, users: DataFrame, cols: Sequence[str], since=SINCE, names=None) -> DataFrame:
-    ev = events
+# Columns the detectors read; a shared, de-duplicated projection carries exactly these.
+DETECTOR_COLUMNS = (
+    "distinct_id", "res_timestamp", "mp_event_name", "date", "counter_per_session_game_side", "mp_os", "mp_country_code",
+    "chapter", "credit_balance", "metapoint_balance", "delta_credits", "price_original", "price_usd", "currency",
+    "purchase_id", "google_order_number", "checkout_id", "payment_platform", "revenue", "is_turbo_tip_jar",
+)
+
+
+class CleanEvents:
+    """Marks an event DataFrame that is already de-duplicated and limited to the population."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+
+
+def shared_events(events: DataFrame, users: DataFrame) -> CleanEvents:
+    """De-duplicate and limit the event log to the population once for all detectors.
+
+    The projection is checkpointed to the shared folder, which cuts the
+    lineage: every detector then scans this table instead of shuffling the
+    raw log again.
+    """
+    from tidepool.session import shared_dir
+
+    shared_dir(events.sparkSession)
+    ev = events.join(users.select("distinct_id"), "distinct_id", "left_semi")
+    base = clean_events(ev, list(DETECTOR_COLUMNS))
+    return CleanEvents(base.checkpoint(eager=True))
+
+
+def _raw(events) -> DataFrame:
+    return events.df if isinstance(events, CleanEvents) else events
+
+
+def _population_events(events, users: DataFrame, cols: Sequence[str], since=SINCE, names=None) -> DataFrame:
+    ev = _raw(events)
     if since is not None:
         ev = ev.filter(F.col("date") >= lit_date(since))
     if names is not None:
         ev = ev.filter(F.col("mp_event_name").isin(list(names)))
+    keep = list(dict.fromkeys(["distinct_id", "res_timestamp", "mp_event_name", *cols]))
+    if isinstance(events, CleanEvents):
+        return ev.select(*keep)
     ev = ev.join(users.select("distinct_id"), "distinct_id", "left_semi")
-    return clean_events(ev, ["distinct_id", "res_timestamp", "mp_event_name", *cols])
+    return clean_events(ev, keep)
 
 
 def fast_progression(events: DataFrame, users: DataFrame, chapter: int = 20, hours: int = 24, since=SINCE) -> DataFrame:
@@ -162,7 +199,7 @@ def _second_text(col: str):
 
 
 def rapid_purchases(events: DataFrame, users: DataFrame, lo_s: int = 1, hi_s: int = 7, since=SINCE) -> DataFrame:
-    ev = _population_events(events.filter(F.col("mp_os") == "Apple"), users, ["date", "mp_os"], since, [PURCHASE])
+    ev = _population_events(events, users, ["date", "mp_os"], since, [PURCHASE]).filter(F.col("mp_os") == "Apple")
     ev = with_fingerprint(ev)
     n = add_neighbours(ev, ["distinct_id"], [F.col("res_timestamp"), F.col("_fp")], ["res_timestamp"], back=0, ahead=1)
     gap = F.floor((F.col("next1_res_timestamp") - F.col("res_timestamp")) / 1000.0).cast("long")
@@ -241,7 +278,7 @@ def unexplained_balance_jump(
 
 
 def consent_abandonment(events: DataFrame, users: DataFrame, since=SINCE, excluded: Sequence[str] = EXCLUDED_COUNTRIES) -> DataFrame:
-    ev = events.filter(
+    ev = _raw(events).filter(
         (F.col("date") >= lit_date(since))
         & F.col("mp_country_code").isNotNull()
         & ~F.col("mp_country_code").isin(list(excluded))
@@ -271,7 +308,7 @@ def refund_abuse(
     since=STORE_SINCE, refund_since=REFUND_SINCE,
 ) -> DataFrame:
     orders = (
-        events.filter(
+        _raw(events).filter(
             (F.col("mp_event_name") == PURCHASE)
             & (F.col("mp_os") == "Android")
             & (F.col("date") >= lit_date(since))
@@ -297,7 +334,10 @@ def refund_abuse(
 
 
 def high_tutorial_balance(events: DataFrame, users: DataFrame, first_over: float = 4990, last_over: float = 4950) -> DataFrame:
-    daily = chapter_daily(events.join(users.select("distinct_id"), "distinct_id", "left_semi"))
+    if isinstance(events, CleanEvents):
+        daily = chapter_daily(events.df, dedupe=False)
+    else:
+        daily = chapter_daily(events.join(users.select("distinct_id"), "distinct_id", "left_semi"))
     cand = daily.filter(
         F.col("chapter").between(1, 3)
         & ((F.col("first_credit_balance") > first_over) | (F.col("last_credit_balance") > last_over))
@@ -332,7 +372,7 @@ def transaction_key(events: DataFrame) -> DataFrame:
 
 
 def duplicate_transactions(events: DataFrame, users: DataFrame, since=STORE_SINCE, excluded: Sequence[str] = EXCLUDED_COUNTRIES) -> DataFrame:
-    ev = events.filter(
+    ev = _raw(events).filter(
         (F.col("mp_event_name") == PURCHASE)
         & (F.col("date") >= lit_date(since))
         & F.col("mp_country_code").isNotNull()
@@ -357,8 +397,10 @@ def duplicate_transactions(events: DataFrame, users: DataFrame, since=STORE_SINC
     )
 
 
-def run_detectors(events: DataFrame, users: DataFrame, store: DataFrame) -> dict[str, DataFrame]:
-    """All fifteen detectors by name, in flag order f1..f15."""
+def run_detectors(events: DataFrame, users: DataFrame, store: DataFrame, share: bool = True) -> dict[str, DataFrame]:
+    """All fifteen detectors by name, in flag order f1..f15 (over one shared clean projection)."""
+    if share:
+        events = shared_events(events, users)
     return {
         "fast_progression": fast_progression(events, users),
         "excessive_harvests": excessive_harvests(events, users),

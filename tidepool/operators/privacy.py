@@ -166,8 +166,9 @@ def backfill_ledger(ledger: DataFrame, installs: DataFrame, events: DataFrame) -
     inst = installs.select("distinct_id", F.col("install_date").alias("_inst"))
     j = ledger.join(inst, "distinct_id", "left").join(act.withColumnRenamed("last_activity_date", "_act"), "distinct_id", "left")
     missing = F.col("install_date").isNull() | F.col("last_activity_date").isNull()
-    out = j.withColumn("install_date", F.when(missing, F.col("_inst")).otherwise(F.col("install_date")))
-    out = out.withColumn("last_activity_date", F.when(missing, F.col("_act")).otherwise(F.col("last_activity_date")))
+    out = j.withColumn("_missing", missing)
+    out = out.withColumn("install_date", F.when(F.col("_missing"), F.col("_inst")).otherwise(F.col("install_date")))
+    out = out.withColumn("last_activity_date", F.when(F.col("_missing"), F.col("_act")).otherwise(F.col("last_activity_date")))
     return out.select(*ledger.columns)
 
 

@@ -81,9 +81,10 @@ def user_daily(events: DataFrame) -> DataFrame:
     )
 
 
-def chapter_daily(events: DataFrame) -> DataFrame:
+def chapter_daily(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per user, date and whole chapter: events, purchases, revenue, credits spent, first/last balance."""
-    ev = clean_events(events.filter(F.col("chapter").isNotNull()), [*USER_DAY_COLS, "credit_balance"])
+    ev = events.filter(F.col("chapter").isNotNull())
+    ev = clean_events(ev, [*USER_DAY_COLS, "credit_balance"]) if dedupe else ev
     purchase = F.col("mp_event_name") == PURCHASE
     revenue = F.when(purchase, F.coalesce("price_usd", F.lit(0.0))).when(
         F.col("mp_event_name") == AD_REVENUE, F.coalesce("revenue", F.lit(0.0))
