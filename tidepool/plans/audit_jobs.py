@@ -19,19 +19,23 @@ AS_OF = "2026-02-01"
 
 
 def observed_mission_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest received mission tasks per live-ops id."""
     return audit.observed_missions(Tables(spark, data_dir).game_events)
 
 
 def expected_mission_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intended mission tasks per live-ops id, segment and position from the sheet."""
     return audit.expected_config(Tables(spark, data_dir).mission_sheet)
 
 
 def audit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each user's received segment is configured for its live-ops id."""
     t = Tables(spark, data_dir)
     return audit.audit_segments(audit.observed_segments(t.game_events), t.mission_sheet)
 
 
 def audit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position-by-position differences between received and intended mission tasks."""
     t = Tables(spark, data_dir)
     return audit.audit_positions(audit.observed_missions(t.game_events), audit.expected_config(t.mission_sheet))
 
@@ -82,10 +86,12 @@ def audit_reward_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User id, ticket id and request date parsed from deletion-request messages."""
     return privacy.parse_requests(Tables(spark, data_dir).privacy_messages)
 
 
 def privacy_requests(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Deletion requests with install and last-activity dates and the proceed/defer decision."""
     t = Tables(spark, data_dir)
     parsed = privacy.parse_requests(privacy.triage_messages(t.privacy_messages))
     gated = privacy.gate_requests(parsed, t.installs, t.game_events, as_of)
@@ -108,6 +114,7 @@ def privacy_request_job(spark: SparkSession, data_dir: str, out_dir: str, as_of=
 
 
 def deletion_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status per deletion ticket with sticky completion and pending steps."""
     return privacy.request_status(Tables(spark, data_dir).deletion_ledger)
 
 
@@ -120,14 +127,17 @@ def deletion_status_job(spark: SparkSession, data_dir: str, ledger_path: str, as
 
 
 def ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletion ledger rows with missing install/activity dates filled from user data."""
     t = Tables(spark, data_dir)
     return privacy.backfill_ledger(t.deletion_ledger, t.installs, t.game_events)
 
 
 def deletion_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One deletion task per processor and ticket, with the advertising ids to delete."""
     t = Tables(spark, data_dir)
     return privacy.deletion_outbox(t.deletion_ledger.filter(F.col("distinct_id").isNotNull()), t.installs)
 
 
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest status update of each ticket merged into its first ledger row."""
     return privacy.ledger_merge(Tables(spark, data_dir).deletion_ledger)

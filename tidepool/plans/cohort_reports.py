@@ -28,55 +28,68 @@ def cohort_cube_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFr
 
 
 def ua_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition report per media source: installs, cost, CPI, ROAS, payer %, retention % and CPA at days 1, 7, 30."""
     return cohorts.ua_report(_cube(spark, data_dir))
 
 
 def cohort_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs, cost, CPI, daily averages and youngest-cohort age per platform and media source."""
     return cohorts.cohort_spend(_cube(spark, data_dir), AS_OF)
 
 
 def cohort_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, revenue and ROAS per media source and horizon."""
     return cohorts.cohort_roas(_cube(spark, data_dir))
 
 
 def payer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-time payers and their share of installs per platform, media source and horizon."""
     return cohorts.payer_conversion(_cube(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on day N and their share of installs per platform, country and horizon."""
     return cohorts.cohort_retention(_cube(spark, data_dir))
 
 
 def payer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retained payers on day N as a share of lifetime payers per media source."""
     return cohorts.payer_retention(_cube(spark, data_dir))
 
 
 def cohort_cpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per first-time payer per campaign and horizon."""
     return cohorts.cohort_cpa(_cube(spark, data_dir))
 
 
 def cohort_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (Sunday) ROAS per horizon, masked until the youngest cohort of the week is old enough."""
     return cohorts.cohort_series(_cube(spark, data_dir), AS_OF)
 
 
 def matured_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total ROAS per horizon over install dates old enough to have reached it."""
     return cohorts.matured_total(_cube(spark, data_dir), AS_OF)
 
 
 def month_spend_projection(spark: SparkSession, data_dir: str, as_of: str = "2026-01-20") -> DataFrame:
+    """Month-to-date spend per active day projected to the whole month, per media source."""
     return cohorts.month_spend_projection(Tables(spark, data_dir).campaign_spend, as_of)
 
 
 def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, installs and CPI per media source over the last full calendar month."""
     t = Tables(spark, data_dir)
     return cohorts.period_report(t.campaign_spend, t.installs, AS_OF)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter choices for install version and media source with user totals and the default version."""
     return cohorts.facet_values(Tables(spark, data_dir).installs)
 
 
 def filtered_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort ROAS per media source and horizon under the dashboard's default filter."""
     t = Tables(spark, data_dir)
     cube = cohorts.apply_cohort_filter(
         _cube(spark, data_dir),

@@ -47,15 +47,18 @@ penny_purchases = _detector("penny_purchases")
 
 
 def user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud population with resolved source network and device ids."""
     return fraud.user_attributes(Tables(spark, data_dir).installs)
 
 
 def fraud_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per suspect with the fifteen detector flags and their total."""
     t, events, users = _inputs(spark, data_dir)
     return fraud.scorecard(fraud.run_detectors(events, users, t.store_orders))
 
 
 def offerwall_cheaters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspects except those flagged only for abandoning the privacy screen."""
     return fraud.offerwall_cheaters(fraud_scorecard(spark, data_dir))
 
 
@@ -65,18 +68,22 @@ def _block_list_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspects that pass the platform and date policy."""
     return _block_list_full(spark, data_dir).select("distinct_id", "platform", "country", "install_date", "total_fraud_flags")
 
 
 def fraud_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block-listed users by platform and by first country."""
     return fraud.fraud_breakdown(_block_list_full(spark, data_dir))
 
 
 def fraud_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block-listed users by primary reason."""
     return fraud.fraud_reasons(_block_list_full(spark, data_dir))
 
 
 def recent_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest block-list entries."""
     return fraud.recent_fraud(_block_list_full(spark, data_dir))
 
 

@@ -18,22 +18,26 @@ ALERT_AS_OF = "2026-01-31T12:00:00Z"
 
 
 def minute_counts(spark: SparkSession, data_dir: str, start="2026-01-31T00:00:00Z", end="2026-01-31T06:00:00Z") -> DataFrame:
+    """Events and sample users per event name and minute in a time range."""
     return monitoring.minute_counts(Tables(spark, data_dir).game_events, start, end)
 
 
 def spike_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Rules whose per-minute count exceeded the threshold recently, outside the cooldown."""
     t = Tables(spark, data_dir)
     rules = reports.event_rules(t.alert_rules, default_threshold=5, default_window=5)
     return monitoring.spike_alerts(t.game_events, rules, t.alert_history, as_of)
 
 
 def trailing_count_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Rules whose trailing-window count exceeded the threshold, outside the cooldown."""
     t = Tables(spark, data_dir)
     rules = reports.event_rules(t.alert_rules, default_threshold=5, default_window=5)
     return monitoring.trailing_count_alerts(t.game_events, rules, t.alert_history, as_of)
 
 
 def affected_user_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Rules reaching too many distinct users in the last 15 minutes, outside the cooldown."""
     t = Tables(spark, data_dir)
     rules = reports.event_rules(t.alert_rules, default_threshold=10, default_window=15)
     return monitoring.affected_user_alerts(t.game_events, rules, t.alert_history, as_of)
@@ -50,27 +54,33 @@ def run_alert_job(spark: SparkSession, alerts: DataFrame, out_dir: str, as_of, c
 
 
 def affected_share(spark: SparkSession, data_dir: str, name="client_error", start="2026-01-30T00:00:00Z", end="2026-01-31T00:00:00Z") -> DataFrame:
+    """Users hit by an event as a share of all active users in a window."""
     return monitoring.affected_share(Tables(spark, data_dir).game_events, name, start, end)
 
 
 def alert_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule-sheet row and field, what is wrong with the typed rule."""
     return reports.validate_rule_sheet(Tables(spark, data_dir).alert_rules)
 
 
 def rule_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed event-alert rules with defaults from the hand-typed sheet."""
     return reports.load_rule_sheet(Tables(spark, data_dir).alert_rules)
 
 
 def alert_daily_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly alerts marked capped once the day's successful sends reach the cap."""
     return monitoring.daily_cap(Tables(spark, data_dir).alert_history)
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str, seconds: int = 7200) -> DataFrame:
+    """Replay of cooldown decisions over the alert ledger (two-hour cooldown)."""
     h = Tables(spark, data_dir).alert_history.filter(F.col("alert_generated"))
     return monitoring.replay_cooldown(h, seconds)
 
 
 def temporary_users(spark: SparkSession, data_dir: str, as_of="2026-02-01T00:00:00Z", known: DataFrame | None = None) -> DataFrame:
+    """Android users whose privacy screen is followed by a state restore on the device within two minutes."""
     return monitoring.temporary_users(Tables(spark, data_dir).game_events, as_of, known)
 
 
@@ -88,6 +98,7 @@ def temporary_users_job(spark: SparkSession, data_dir: str, out_dir: str, as_of=
 
 
 def audience_outbox(spark: SparkSession, data_dir: str, as_of="2026-02-01T00:00:00Z") -> DataFrame:
+    """Profile-update batches of at most 200 offerwall users."""
     users = Tables(spark, data_dir).installs.filter(F.col("mediasource") == "freecash").select("distinct_id")
     return monitoring.audience_batches(users, "is_offerwall_user", as_of)
 
@@ -143,6 +154,7 @@ def sql_alert_job(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF, hourly_
 
 
 def event_export_ingest(spark: SparkSession, data_dir: str, as_of="2026-02-01T00:00:00Z") -> DataFrame:
+    """Typed envelope rows from the NDJSON export lines, one per event id."""
     return event_sources.ingest_exports(Tables(spark, data_dir).raw_exports, as_of)
 
 
@@ -155,6 +167,7 @@ def event_export_job(spark: SparkSession, data_dir: str, out_path: str, as_of="2
 
 
 def ad_revenue_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ad revenue rows parsed from the mediation report."""
     return reports.ingest_ad_revenue(Tables(spark, data_dir).ad_impressions)
 
 
@@ -186,12 +199,14 @@ def ad_revenue_restatement_job(spark: SparkSession, data_dir: str, table_path: s
 
 
 def ad_revenue_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Impressions and revenue per day, format and country for the last seven days."""
     from tidepool.operators.kpis import ad_revenue_report as report
 
     return report(reports.ingest_ad_revenue(Tables(spark, data_dir).ad_impressions), as_of)
 
 
 def liveops_calendar_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed live-ops calendar rows parsed from the export."""
     return reports.parse_calendar(Tables(spark, data_dir).liveops_calendar)
 
 
@@ -202,5 +217,6 @@ def liveops_calendar_job(spark: SparkSession, data_dir: str, out_path: str) -> D
 
 
 def calendar_in_period(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-31") -> DataFrame:
+    """Calendar entries starting in, or overlapping, a period."""
     cal = liveops_calendar_import(spark, data_dir)
     return reports.overlaps_period(cal, start, end).select("page_id", "name", "liveop_type", "date_start", "date_end")

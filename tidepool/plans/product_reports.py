@@ -20,10 +20,12 @@ LAST_DAY = "2026-01-31"
 
 
 def ftue_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onboarding funnel per platform and in total, from the funnel cube."""
     return funnels.ftue_report(funnel_cube(spark, data_dir), AS_OF)
 
 
 def funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and users reaching each onboarding step per install group."""
     t = Tables(spark, data_dir)
     return funnels.funnel_cube(t.installs, t.game_events)
 
@@ -35,26 +37,32 @@ def ftue_funnel_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 
 def weighted_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-weighted step shares per install version with a total row."""
     return funnels.weighted_funnel(funnel_cube(spark, data_dir))
 
 
 def funnel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of users reaching each onboarding step."""
     return funnels.funnel_trend(funnel_cube(spark, data_dir))
 
 
 def install_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs and share of installs per media source (missing as Unknown)."""
     return funnels.install_mix(Tables(spark, data_dir).installs)
 
 
 def step_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users at each onboarding step among those who reached every earlier step."""
     return funnels.step_conversion(Tables(spark, data_dir).game_events)
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase clicks of users who never completed a purchase."""
     return funnels.funnel_dropoff(Tables(spark, data_dir).game_events)
 
 
 def timed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered onboarding steps 1, 4 and 8 within 30 minutes, with elapsed time."""
     return funnels.timed_funnel(Tables(spark, data_dir).game_events)
 
 
@@ -62,63 +70,77 @@ def timed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DAU per date with WAU and MAU ending on the last day of data."""
     return kpis.active_users(Tables(spark, data_dir).game_events, LAST_DAY)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct daily users (HyperLogLog) for dashboards."""
     return kpis.approx_active_users(Tables(spark, data_dir).game_events)
 
 
 def stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's active users over the trailing 30-day active users."""
     return kpis.stickiness(Tables(spark, data_dir).game_events, AS_OF)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase, ad and total revenue per day with ARPDAU."""
     return kpis.daily_revenue(Tables(spark, data_dir).game_events)
 
 
 def installs_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users per install date and the share finishing onboarding that day."""
     t = Tables(spark, data_dir)
     return kpis.installs_activation(t.installs, t.game_events)
 
 
 def day_n_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each install cohort active exactly 1, 7 and 30 days after install."""
     t = Tables(spark, data_dir)
     return kpis.day_n_retention(t.installs, t.game_events, AS_OF)
 
 
 def rolling_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of last week's base users who were active again this week."""
     return kpis.rolling_retention(Tables(spark, data_dir).game_events, AS_OF)
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users by signup month and days since the start of that month."""
     t = Tables(spark, data_dir)
     return kpis.retention_matrix(t.installs, t.game_events)
 
 
 def engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day sessions, events per user, mean play span and power users."""
     return kpis.engagement(Tables(spark, data_dir).game_events)
 
 
 def user_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value, ARPU and ARPPU per signup month."""
     t = Tables(spark, data_dir)
     return kpis.user_value(t.installs, t.game_events)
 
 
 def user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, events, recently active users and mean value for the top 20 countries."""
     t = Tables(spark, data_dir)
     return kpis.user_distribution(t.installs, t.game_events, AS_OF)
 
 
 def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, users and purchase value per day for screens, errors and purchase currencies."""
     return kpis.event_breakdown(Tables(spark, data_dir).game_events)
 
 
 def purchase_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest USD price per purchase id and date (opt-in de-duplication)."""
     return kpis.dedupe_purchases(Tables(spark, data_dir).game_events)
 
 
 def active_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App versions with enough daily users (overall or in low-payer countries) to trust."""
     return kpis.active_versions(Tables(spark, data_dir).game_events)
 
 
@@ -147,6 +169,7 @@ def economy_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the main warehouse tables."""
     t = Tables(spark, data_dir)
     names = ["game_events", "installs", "campaign_spend", "ad_impressions", "store_orders"]
     return kpis.table_counts({n: getattr(t, n) for n in names})
@@ -156,14 +179,17 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chapter_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, day and chapter: events, purchases, revenue, credits spent and balances."""
     return rollups.chapter_daily(Tables(spark, data_dir).game_events)
 
 
 def event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, event name and day: count, first and last time and main OS."""
     return rollups.event_daily_summary(Tables(spark, data_dir).game_events)
 
 
 def user_daily(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per-user daily rollup rebuilt from all events before as_of."""
     ev = Tables(spark, data_dir).game_events.filter(F.col("date") < lit_date(as_of))
     return rollups.user_daily(ev)
 
@@ -212,15 +238,18 @@ def event_summary_refresh_job(spark: SparkSession, events: DataFrame, path: str,
 
 
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state user table with first/last attributes, lifetime totals and day-N flags."""
     t = Tables(spark, data_dir)
     return rollups.user_dimension(t.installs, t.game_events)
 
 
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending features per user: median of the latest 14 spending days, spending days, chapter, idle days."""
     return rollups.segment_features(Tables(spark, data_dir).game_events, AS_OF)
 
 
 def segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend segment per user from the spending features."""
     return rollups.assign_segments(segment_features(spark, data_dir))
 
 
@@ -234,26 +263,32 @@ def events_in_range(spark: SparkSession, data_dir: str, start="2026-01-01T00:00:
 
 
 def event_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with its position in the user's history and the adjacent event names."""
     return relational.event_neighbours(Tables(spark, data_dir).game_events, PURCHASE)
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per user split after more than 30 idle minutes."""
     return relational.sessionize(Tables(spark, data_dir).game_events)
 
 
 def state_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chapter drops per device between consecutive events."""
     return relational.state_loss(Tables(spark, data_dir).game_events)
 
 
 def user_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest user's events on their latest day, in order."""
     return relational.user_journey(Tables(spark, data_dir).game_events)
 
 
 def error_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client error with the same user's nearest other event within 10 minutes."""
     return relational.error_context(Tables(spark, data_dir).game_events)
 
 
 def latest_mission_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's newest mission snapshot."""
     from tidepool.operators.rollups import order_key
 
     ev = Tables(spark, data_dir).game_events
@@ -264,6 +299,7 @@ def latest_mission_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-game Android purchases matched to store orders per day: matched, missing, refunded, amount gap."""
     t = Tables(spark, data_dir)
     p = t.game_events.filter((F.col("mp_event_name") == PURCHASE) & F.col("google_order_number").isNotNull())
     game = p.groupBy(F.col("google_order_number").alias("order")).agg(
@@ -285,6 +321,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key of the ad report: present in one version only, changed or the same."""
     ads = Tables(spark, data_dir).ad_impressions
     restated = F.col("report_file").endswith("_restated.csv")
     keys = ["user_id", "date_text", "ad_unit_id"]
@@ -299,12 +336,14 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mission snapshot with the segment from the user's last earlier config load."""
     from tidepool.operators.audit import segment_at_event
 
     return segment_at_event(Tables(spark, data_dir).game_events)
 
 
 def clean_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows left after removing test countries, test purchases and unknown users."""
     from tidepool.operators.audit import clean_population as clean
 
     t = Tables(spark, data_dir)

@@ -12,10 +12,12 @@ CHUNK_ID_BASE = 1_000_000
 
 
 def text_chunking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping ~1,000-character chunks of every document."""
     return retrieval.chunk_text(Tables(spark, data_dir).documents)
 
 
 def section_chunking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markdown sections of every document with title, level and id."""
     return retrieval.chunk_sections(Tables(spark, data_dir).documents)
 
 
