@@ -261,3 +261,23 @@ __all__ = [
     "time_bucket",
     "user_journey",
 ]
+
+
+def json_scalar(col: str, path: str, kind: str) -> Column:
+    """A typed scalar from JSON text: ``bigint`` only for JSON integers, ``string`` only for JSON strings.
+
+    Text that does not parse, a missing key or a value of another JSON type
+    gives NULL.  The text is parsed once per row into a variant.
+    """
+    v = F.try_variant_get(F.try_parse_json(F.col(col)), f"$.{path}", "variant")
+    t = F.schema_of_variant(v)
+    if kind == "bigint":
+        return F.when(t == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    if kind == "double":
+        return F.when(t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"), F.try_variant_get(v, "$", "double"))
+    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def extract_properties(events: DataFrame, col: str, fields: dict[str, str]) -> DataFrame:
+    """Project typed scalars out of a JSON payload column (one column per field)."""
+    return events.select("*", *[json_scalar(col, name, kind).alias(name) for name, kind in fields.items()])

@@ -349,3 +349,14 @@ def clean_population(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return clean(t.game_events, t.installs)
 
+
+
+def extract_properties(spark: SparkSession, data_dir: str, min_points: int = 1000) -> DataFrame:
+    """Race snapshots with typed segment, level and target points, filtered on the target points."""
+    ev = Tables(spark, data_dir).game_events.filter(F.col("mp_event_name") == "race_state")
+    typed = relational.extract_properties(
+        ev, "race_snapshot", {"config_segment": "string", "current_level": "bigint", "target_points": "bigint"}
+    )
+    return typed.filter(F.col("target_points") >= min_points).select(
+        "distinct_id", "res_timestamp", "config_segment", "current_level", "target_points"
+    )
