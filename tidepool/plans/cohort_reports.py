@@ -11,9 +11,9 @@ from tidepool.sources.tables import Tables
 AS_OF = "2026-02-01"
 
 
-def _cube(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def _cube(spark: SparkSession, data_dir: str, as_of=AS_OF, horizons=cohorts.HORIZONS) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cohorts.build_cube(t.installs, t.game_events, t.campaign_spend, as_of)
+    return cohorts.build_cube(t.installs, t.game_events, t.campaign_spend, as_of, horizons)
 
 
 def cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def cohort_cube_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFr
 
 def ua_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition report per media source: installs, cost, CPI, ROAS, payer %, retention % and CPA at days 1, 7, 30."""
-    return cohorts.ua_report(_cube(spark, data_dir))
+    return cohorts.ua_report(_cube(spark, data_dir, horizons=(0, 1, 7, 30)))
 
 
 def cohort_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs, cost, CPI, daily averages and youngest-cohort age per platform and media source."""
-    return cohorts.cohort_spend(_cube(spark, data_dir), AS_OF)
+    return cohorts.cohort_spend(_cube(spark, data_dir, horizons=(0,)), AS_OF)
 
 
 def cohort_roas(spark: SparkSession, data_dir: str) -> DataFrame:
