@@ -33,15 +33,28 @@ def _ms_to_ts(ms: float) -> dt.datetime:
     return dt.datetime.fromtimestamp(ms / 1000.0, tz=dt.timezone.utc)
 
 
+def first_values(df: DataFrame, keys: Sequence[str], value: str, k: int, name: str = "samples") -> DataFrame:
+    """Up to ``k`` smallest distinct values per key, as a sorted array.
+
+    ``row_number() <= k`` becomes a window group limit, which keeps only k
+    rows per key in each task before the shuffle, so a hot key never ships
+    or collects more than k values.
+    """
+    from pyspark.sql import Window
+
+    d = df.select(*keys, value).filter(F.col(value).isNotNull()).distinct()
+    w = Window.partitionBy(*keys).orderBy(value)
+    top = d.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    return top.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias(name))
+
+
 def minute_counts(events: DataFrame, start, end, samples: int = 3) -> DataFrame:
     """Count and up to ``samples`` user ids per event name and UTC minute in ``[start, end)``."""
     ev = scan_events(events, start, end)
     ev = clean_events(ev, ["distinct_id", "res_timestamp", "mp_event_name", "date"])
     ev = ev.withColumn("minute", F.date_trunc("minute", F.timestamp_millis(F.floor("res_timestamp").cast("long"))))
-    return ev.groupBy("mp_event_name", "minute").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.slice(F.array_sort(F.collect_set("distinct_id")), 1, samples).alias("samples"),
-    )
+    counts = ev.groupBy("mp_event_name", "minute").agg(F.count(F.lit(1)).alias("event_count"))
+    return counts.join(first_values(ev, ["mp_event_name", "minute"], "distinct_id", samples), ["mp_event_name", "minute"], "left")
 
 
 def recently_sent(history: DataFrame, as_of, seconds: int) -> DataFrame:
@@ -107,12 +120,9 @@ def trailing_count_alerts(
     ev = clean_events(ev, ["distinct_id", "res_timestamp", "mp_event_name", "date"])
     m = ev.join(F.broadcast(rules.select("rule_id", F.col("name").alias("mp_event_name"), "threshold", "window_minutes")), "mp_event_name")
     m = m.filter(F.col("res_timestamp") >= F.lit(hi) - (F.col("window_minutes") + slack_minutes) * 60_000.0)
-    g = m.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.first("threshold").alias("threshold"),
-        F.slice(F.array_sort(F.collect_set("distinct_id")), 1, samples).alias("samples"),
-    )
+    g = m.groupBy("rule_id").agg(F.count(F.lit(1)).alias("event_count"), F.first("threshold").alias("threshold"))
     g = g.filter(F.col("event_count") > F.col("threshold")).join(recently_sent(history, as_of, cooldown_s), "rule_id", "left_anti")
+    g = g.join(first_values(m, ["rule_id"], "distinct_id", samples), "rule_id", "left")
     return g.join(F.broadcast(rules.select("rule_id", "name")), "rule_id").select("rule_id", "name", "event_count", "samples")
 
 
