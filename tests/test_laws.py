@@ -56,3 +56,20 @@ def test_stream_cooldown_equals_batch(spark, small_dir):
     rows = [(r["history_id"], r["rule_id"], r["execution_timestamp"]) for r in hist.collect()]
     got = {r["history_id"]: r["sent"] for r in stream_jobs.stream_cooldown(spark, small_dir).collect()}
     assert got == python_cooldown(rows, 300)
+
+
+def test_approximate_dau_within_bounds(spark, data_root):
+    import os
+
+    from tidepool.plans import product_reports
+
+    d = os.path.join(data_root, "sf0.01")
+    ev = spark.read.parquet(os.path.join(d, "game_events.parquet"))
+    exact = {r["date"]: r["n"] for r in ev.groupBy("date").agg(F.count_distinct("distinct_id").alias("n")).collect()}
+    approx = {r["date"]: r["dau_approx"] for r in product_reports.approx_active_users(spark, d).collect()}
+    assert set(exact) == set(approx)
+    for day, n in exact.items():
+        if n >= 100:
+            assert abs(approx[day] - n) <= 0.05 * n
+        else:
+            assert abs(approx[day] - n) <= 5
