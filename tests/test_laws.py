@@ -73,3 +73,45 @@ def test_approximate_dau_within_bounds(spark, data_root):
             assert abs(approx[day] - n) <= 0.05 * n
         else:
             assert abs(approx[day] - n) <= 5
+
+
+def test_segment_asof_join_matches_brute_force(spark, data_root):
+    import datetime as dt
+    import json as js
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tidepool.plans import product_reports
+
+    d = os.path.join(data_root, "sf0.01")
+    ev = pq.read_table(os.path.join(d, "game_events.parquet")).to_pandas()
+    left = ev[(ev.mp_event_name == "missions_state") & ev.missions_snapshot.notna()]
+    right = []
+    for r in ev[ev.mp_event_name == "config_loaded"].itertuples():
+        try:
+            arr = js.loads(r.active_segments) if r.active_segments is not None else None
+        except ValueError:
+            continue
+        if isinstance(arr, list):
+            right.append((r.distinct_id, r.res_timestamp, r.date, arr))
+    by_user = {}
+    for u, t, day, arr in right:
+        by_user.setdefault(u, []).append((t, day, arr))
+    expected = set()
+    for r in left.itertuples():
+        snap = js.loads(r.missions_snapshot)
+        cands = [c for c in by_user.get(r.distinct_id, []) if c[0] < r.res_timestamp and c[1] >= r.date - dt.timedelta(days=7)]
+        seg = snap.get("config_segment")
+        if cands:
+            best = max(c[0] for c in cands)
+            tied = [c for c in cands if c[0] == best]
+            if len(tied) > 1:
+                continue
+            live = None if r.live_ops_id is None or r.live_ops_id != r.live_ops_id else int(r.live_ops_id)
+            match = [e for e in tied[0][2] if isinstance(e, dict) and e.get("config_type") == "missions" and e.get("liveops_id") == live]
+            if match and match[0].get("config_segment"):
+                seg = match[0]["config_segment"]
+        expected.add((r.distinct_id, r.res_timestamp, seg))
+    got = {(x.distinct_id, x.res_timestamp, x.segment) for x in product_reports.segment_asof_join(spark, d).collect()}
+    assert expected <= got
