@@ -29,6 +29,8 @@ from tidepool.llm.shingles import mixed
 from tidepool.llm.suffix_merge import decoded, front_code, merge
 
 BLOCK = 1 << 17
+# Suffixes that a task sorts at a time.
+SORT_ROWS = 100_000
 NO_ID = -(1 << 63)
 RUN_SCHEMA = "bucket int, shared binary, lengths binary, rests binary, left binary, doc_id binary, place binary"
 SPAN_SCHEMA = "key long, start int, end int"
@@ -93,16 +95,24 @@ def repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
-            keys = batch.column("_key").to_numpy()
+            keys, found = batch.column("_key").to_numpy(), []
             for low, high in row_blocks(offsets, BLOCK):
                 ends = offsets[low : high + 1] - offsets[low]
                 hashes, at, first, last = windows.anchors(data[offsets[low] : offsets[high]], ends)
                 row = np.searchsorted(ends, first, "right") - 1
-                place = (at - ends[row]) << 14 | (at - first) << 7 | (at - last)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(keys[low:high][row]), pa.array(place)], ["hash", "key", "place"])
-
-    anchors = keyed(docs).select("_key", "text").mapInArrow(run, "hash long, key long, place long")
-    again = anchors.selectExpr("key", "place", "count(1) OVER (PARTITION BY hash) AS n").where("n > 1")
+                found.append((hashes, keys[low:high][row], (at - ends[row]) << 14 | (at - first) << 7 | (at - last)))
+            if found:
+                hashes, key, place = (np.concatenate(c) for c in zip(*found))
+                _, first, group, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+                # one row of a batch tells the others about a hash; the rest are known to repeat and go anywhere
+                more = np.ones(len(hashes), bool)
+                more[first] = False
+                hashes[more] = mixed(hashes[more] + np.arange(more.sum(), dtype=np.uint64))
+                columns = [pa.array(hashes.view(np.int64)), pa.array(key), pa.array(place), pa.array(count[group] > 1)]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "key", "place", "known"])
+
+    anchors = keyed(docs).select("_key", "text").mapInArrow(run, "hash long, key long, place long, known boolean")
+    again = anchors.selectExpr("key", "place", "known OR count(1) OVER (PARTITION BY hash) > 1 AS again").where("again")
     return stored(again.groupBy(F.col("key").alias("_key")).agg(F.collect_list("place").alias("_places")), "repeated_anchors")
 
 
@@ -201,7 +211,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, windows: Windows) -> DataF
             ends = lists.offsets.to_numpy()
             place = lists.values.to_numpy()[ends[0] : ends[-1]]
             rows = np.repeat(np.arange(batch.num_rows), np.diff(ends))
-            for part in np.array_split(np.arange(len(place)), -(-len(place) // 200_000)):
+            for part in np.array_split(np.arange(len(place)), -(-len(place) // SORT_ROWS)):
                 runs, spans = sorted_runs(batch.column("_key").to_numpy()[rows[part]], data, offsets[rows[part]], place[part], windows, buckets)
                 # settled spans travel as a run without suffixes
                 key, start, end = joined(*spans)
