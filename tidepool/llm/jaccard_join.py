@@ -3,7 +3,8 @@
 1. Documents with equal sets are one class; only its first document goes on.
 2. Two similar sets share a shingle among the first few of each, in any order common to all.  Rare shingles come first, by
    counters of fixed size over the whole corpus, so passages that many documents share bring few of them together.
-3. All documents that have such a shingle in common meet at the smallest of them, each pair there at least once.
+3. All documents that have such a shingle in common meet at the smallest of them, each pair there at least once.  First
+   only their signatures do, bitmaps with a bit for each shingle: where these allow no partner, the text stays away.
 4. A meeting is searched with a signature tree.  A node holds the combined bitmap of its documents' shingles and the range
    of their set sizes; two nodes are compared further only if these allow a large enough overlap, and documents already
    connected are not compared again.  Each meeting gives as many links as connect its documents, not all pairs.
@@ -58,9 +59,11 @@ def count_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of each document: the size of its set, two sums that identify the set, and the shingles it may be found by."""
+    """Of each document: the size of its set, two sums that identify the set, the shingles it may be found by, its signature."""
     counters = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, width))
 
+    names = ["doc_id", "n_shingles", "sum_1", "sum_2", "found_by", "signature"]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.minimum(counters.value, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
         for batch in batches:
@@ -70,14 +73,46 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
             order = [np.argsort(counts[s & np.uint64(COUNTERS - 1)] | s >> np.uint64(24), kind="stable")[:n] for s, n in zip(sets, firsts)]
             found_by = pa.array([s[o].view(np.int64) for s, o in zip(sets, order)], pa.list_(pa.int64()))
             sums = [pa.array(np.array([f(s) for s in sets], np.uint64).view(np.int64)) for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mixed(s + np.uint64(1)).sum(dtype=np.uint64))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *sums, found_by], ["doc_id", "n_shingles", "sum_1", "sum_2", "found_by"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *sums, found_by, pa.array([signature(s) for s in sets], pa.binary())], names)
 
-    described = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, sum_1 long, sum_2 long, found_by array<long>")
+    described = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, sum_1 long, sum_2 long, found_by array<long>, signature binary")
     return stored(described, "shingle_profiles")
 
 
-def meetings(profiles: DataFrame, classes: DataFrame) -> DataFrame:
-    """``place``, ``part_a``, ``part_b``, ``part`` and doc_id: who meets where; large meetings are dealt into pairs of parts."""
+def signature(own: np.ndarray) -> bytes:
+    """A bitmap with at least two bits for each shingle of the set, a power of two in all."""
+    bits = np.zeros(max(8, 1 << int(2 * len(own)).bit_length()), bool)
+    bits[own & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def with_possible_partner(sizes: list[int], signatures: list[bytes], percent: int) -> list[bool]:
+    """Which sets of a meeting may be similar to another one, as far as sizes and signatures tell."""
+    order = sorted(range(len(sizes)), key=sizes.__getitem__)
+    bitmaps, lengths = [int.from_bytes(s, "little") for s in signatures], [8 * len(s) for s in signatures]
+    possible = [False] * len(sizes)
+    for n, i in enumerate(order):
+        for j in order[n + 1 :]:
+            if 100 * sizes[i] < percent * sizes[j]:
+                break
+            if possible[i] and possible[j]:
+                continue
+            a, b, length = bitmaps[i], bitmaps[j], lengths[j]
+            while length > lengths[i]:
+                length //= 2
+                b = b >> length | b & (1 << length) - 1
+            # a bit that the other set lacks stands for at least one shingle that it lacks
+            shared = min(sizes[i] - (a & ~b).bit_count(), sizes[j] - (b & ~a).bit_count())
+            if (100 + percent) * shared >= percent * (sizes[i] + sizes[j]):
+                possible[i] = possible[j] = True
+    return possible
+
+
+def meetings(profiles: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``meeting``, ``sides``, ``part`` and doc_id: who meets where, without those that cannot have a partner there.
+
+    Large meetings are dealt into pairs of parts; two sides are compared with each other, not in themselves.
+    """
     firsts = profiles.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     found = firsts.select("doc_id", F.explode("found_by").alias("shingle"))
     found = found.selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY shingle) AS place").where("place <> doc_id").distinct()
@@ -85,8 +120,19 @@ def meetings(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     sizes = found.groupBy("place").agg(F.ceil((F.count(F.lit(1)) + 1) / PART_ROWS).alias("parts"))
     members = found.unionAll(sizes.select(F.col("place").alias("doc_id"), "place")).join(sizes, "place")
     members = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    members = members.select("place", "doc_id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    return members.select("place", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"), "part", "doc_id")
+    members = members.select("place", "doc_id", "parts", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    meeting = F.xxhash64("place", F.least("part", "other"), F.greatest("part", "other"))
+    members = members.select(meeting.alias("meeting"), (F.col("parts") > 1).alias("dealt"), "part", "other", "doc_id")
+    signed = members.join(profiles.select("doc_id", "n_shingles", "signature"), "doc_id")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in complete_groups(batches, "meeting"):
+            stays = with_possible_partner(group["n_shingles"].to_pylist(), group["signature"].to_pylist(), percent)
+            if any(stays):
+                yield from group.select(["meeting", "sides", "part", "doc_id"]).filter(pa.array(stays)).combine_chunks().to_batches()
+
+    signed = signed.select("meeting", F.expr("dealt AND part <> other").alias("sides"), "part", "doc_id", "n_shingles", "signature")
+    return signed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(sift, "meeting long, sides boolean, part long, doc_id long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -99,13 +145,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     profiles = profile(docs, width, percent)
     keys = ["n_shingles", "sum_1", "sum_2"]
     classes = stored(profiles.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first")), "shingle_classes")
-    met = meetings(profiles, classes).join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    met = met.withColumn("meeting", F.xxhash64("place", "part_a", "part_b")).select("meeting", "part_a", "part_b", "part", "doc_id", "text")
+    met = meetings(profiles, classes, percent).join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in complete_groups(batches, "meeting"):
             ids = group["doc_id"].to_numpy()
-            sides = None if group["part_a"][0] == group["part_b"][0] else group["part"].to_numpy()
+            sides = group["part"].to_numpy() if group["sides"][0].as_py() else None
             sets = shingle_sets(*flat_bytes(group["text"]), width)
             links = SignatureTree(sets, percent, sides).links()
             yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
