@@ -121,9 +121,12 @@ def strip_all(c: Column) -> Column:
 
 
 def row_fingerprint(df: DataFrame, cols: Iterable[str] | None = None) -> Column:
-    """64-bit hash over whole rows; equal rows give equal fingerprints."""
+    """64-bit hash over whole rows; equal rows give equal fingerprints.
+
+    The hash function passes over NULLs, so which columns are NULL is hashed as well.
+    """
     names = list(cols) if cols is not None else df.columns
-    return F.xxhash64(*[F.col(c) for c in names])
+    return F.xxhash64(*[F.col(c) for c in names], F.array(*[F.col(c).isNull() for c in names]))
 
 
 def distinct_rows(df: DataFrame, keep: Iterable[str] | None = None, identity: Iterable[str] = ()) -> DataFrame:

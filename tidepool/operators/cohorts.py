@@ -23,7 +23,6 @@ from tidepool.functions.columns import (
     HORIZONS,
     PURCHASE,
     clean_events,
-    distinct_rows,
     lit_date,
     ne_safe,
     not_test_price,
@@ -68,7 +67,7 @@ def cohort_users(installs: DataFrame, as_of) -> DataFrame:
 
 def spend_by_group(spend: DataFrame, as_of=None) -> DataFrame:
     """Daily cost per group (exact duplicate spend rows count once)."""
-    s = distinct_rows(spend)
+    s = spend.dropDuplicates()
     if as_of is not None:
         s = s.filter(F.col("date") < lit_date(as_of))
     return s.groupBy(F.col("date").alias("install_date"), "platform", "country", "mediasource", "campaign_name").agg(
@@ -348,7 +347,7 @@ def month_spend_projection(spend: DataFrame, as_of) -> DataFrame:
     """Month-to-date cost per active day times the days in the month, per media source."""
     day = F.date_sub(lit_date(as_of), 1)
     month_start = F.trunc(day, "month")
-    s = distinct_rows(spend).filter((F.col("date") >= month_start) & (F.col("date") < lit_date(as_of)))
+    s = spend.dropDuplicates().filter((F.col("date") >= month_start) & (F.col("date") < lit_date(as_of)))
     g = s.groupBy("mediasource").agg(
         F.sum(F.coalesce("cost", F.lit(0.0))).alias("mtd_cost"), F.count_distinct("date").alias("active_days")
     )
@@ -371,7 +370,7 @@ def period_report(spend: DataFrame, installs: DataFrame, as_of) -> DataFrame:
     """Cost, installs and CPI per media source over the last full calendar month."""
     start, end = last_full_month(as_of)
     s = (
-        distinct_rows(spend)
+        spend.dropDuplicates()
         .filter(F.col("date").between(start, end))
         .groupBy("mediasource")
         .agg(F.sum(F.coalesce("cost", F.lit(0.0))).alias("cost"))

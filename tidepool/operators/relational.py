@@ -154,8 +154,10 @@ def error_context(events: DataFrame, tolerance_minutes: float = 10.0, bucket_ms:
     )
     other = F.when(~F.col("_is_err"), F.struct(F.col("res_timestamp").alias("t"), F.col("mp_event_name").alias("n")))
     w = Window.partitionBy("distinct_id", "_b").orderBy("res_timestamp")
+    # the same growing frame in falling order; a frame that shrinks is computed anew for each row
+    later_first = Window.partitionBy("distinct_id", "_b").orderBy(F.col("res_timestamp").desc())
     ev = ev.withColumn("_before", F.last(other, ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, 0)))
-    ev = ev.withColumn("_after", F.first(other, ignorenulls=True).over(w.rangeBetween(0, Window.unboundedFollowing)))
+    ev = ev.withColumn("_after", F.last(other, ignorenulls=True).over(later_first.rangeBetween(Window.unboundedPreceding, 0)))
     edge = ev.filter(~F.col("_is_err")).groupBy("distinct_id", "_b").agg(
         F.max_by(other, F.col("res_timestamp")).alias("_last"), F.min_by(other, F.col("res_timestamp")).alias("_first")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import fraud
-from tidepool.sources.sinks import replace_table
+from tidepool.sources.sinks import read_snapshot, replace_table
 from tidepool.sources.tables import Tables
 
 
@@ -98,11 +98,10 @@ def daily_fraud_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: str
 
     t, events, users = _inputs(spark, data_dir)
     card = fraud.scorecard(fraud.run_detectors(events, users, t.store_orders))
-    replace_table(card, os.path.join(out_dir, "suspects"))
-    card = spark.read.parquet(os.path.join(out_dir, "suspects"))
+    card = spark.read.parquet(replace_table(card, os.path.join(out_dir, "suspects")))
     new = fraud.block_list(card, users, events)
     list_path = os.path.join(out_dir, "block_list")
-    previous = spark.read.parquet(list_path) if os.path.exists(list_path) else None
+    previous = read_snapshot(spark, list_path)
     if previous is not None:
         new = fraud.merge_manual_flags(new, previous)
         listed = previous.select("distinct_id", "first_listed_at")
@@ -114,8 +113,7 @@ def daily_fraud_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: str
         new = new.join(listed, "distinct_id", "left").withColumn("first_listed_at", F.coalesce("first_listed_at", stamp))
     else:
         new = new.withColumn("first_listed_at", stamp)
-    replace_table(new, list_path)
-    final = spark.read.parquet(list_path)
+    final = spark.read.parquet(replace_table(new, list_path))
     outbox = audience_batches(fraud.audience_users(final), "is_offerwall_user", as_of)
     replace_table(outbox, os.path.join(out_dir, "audience_outbox"))
     return final

@@ -40,13 +40,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and checkpoints below it.  A session
-    that does not name one (a local test run) gets the warehouse folder.
+    Jobs write intermediate tables and checkpoints below it.  A session on one
+    machine that does not name one gets the warehouse folder; on a cluster that
+    is an error, as executors could not read each other's files.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         value = os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "_checkpoints")
         spark.sparkContext.setCheckpointDir(value)
     return value.replace("file:", "")

@@ -80,9 +80,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     return target
 
 
-def empty_clone(df: DataFrame) -> DataFrame:
-    """A table with the same schema and no rows."""
-    return df.limit(0)
+def stored_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Replace the table and return it as it was written."""
+    target = replace_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def reload_date_range(
@@ -136,18 +137,18 @@ def append_evolving(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 def merge_rows(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], update_cols: Sequence[str], delete_when=None
 ) -> DataFrame:
-    """Keyed merge: update matched keys (only non-NULL supplied fields), insert new keys,
-    delete keys whose change matches ``delete_when``."""
-    c = changes.select(*keys, *[F.col(x).alias(f"_c_{x}") for x in update_cols], *(
-        [delete_when.alias("_del")] if delete_when is not None else [F.lit(False).alias("_del")]
-    ))
-    j = target.join(c, list(keys), "full")
+    """Keyed merge: update matched keys (only non-NULL supplied fields), insert new keys with all
+    the columns their change has, delete keys whose change matches ``delete_when``."""
+    supplied = [c for c in changes.columns if c in target.columns and c not in keys]
+    deleted = delete_when if delete_when is not None else F.lit(False)
+    c = changes.select(*keys, *[F.col(x).alias(f"_c_{x}") for x in supplied], deleted.alias("_del"))
+    j = target.withColumn("_old", F.lit(True)).join(c, list(keys), "full")
     out_cols = []
     for col in target.columns:
-        if col in keys:
-            out_cols.append(F.col(col))
-        elif col in update_cols:
+        if col in update_cols:
             out_cols.append(F.coalesce(F.col(f"_c_{col}"), F.col(col)).alias(col))
+        elif col in supplied:
+            out_cols.append(F.when(F.col("_old"), F.col(col)).otherwise(F.col(f"_c_{col}")).alias(col))
         else:
             out_cols.append(F.col(col))
     return j.filter(~F.coalesce(F.col("_del"), F.lit(False))).select(*out_cols)
