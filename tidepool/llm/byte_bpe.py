@@ -23,6 +23,7 @@ from tidepool.llm.frames import with_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@lru_cache(maxsize=1)
 def byte_characters() -> list[str]:
     """The printable stand-in of each byte: itself where Latin-1 prints it, else the next character from U+0100."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -56,7 +57,7 @@ class ByteBPE:
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(path)
-        self.encoder = ChunkEncoder(build_tokenizer(ranks, pattern))
+        self.encoder = ChunkEncoder(build_tokenizer(ranks, pattern), lambda word: word.replace(" ", byte_characters()[32]))
         table = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             table[rank] = token

@@ -13,10 +13,16 @@ Texts with such a run, or with the character that marks the cuts, are encoded as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidepool.llm.frames import flat_bytes, row_blocks
+
+# Bytes of text that are cut up and put together at a time.
+SLICE = 4 << 20
 CUT = "\x01"
 SPACES = r"\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 UNCUTTABLE = rf"\x01|[{SPACES}] (?:[{SPACES}]|\z)"
@@ -24,10 +30,16 @@ WORD_END = r"([\pL\pN])([!-&(-/:-@\[-`{-~]+)(\s|\z)"
 
 
 class ChunkEncoder:
-    """Encoder of Arrow string arrays that remembers up to ``max_chunks`` chunks (a bound on memory, not on texts)."""
+    """Encoder of Arrow string arrays that remembers up to ``max_chunks`` chunks (a bound on memory, not on texts).
+
+    ``spelled`` may give, for a chunk of ASCII letters after at most one space, the one piece that the tokenizer's
+    normalisation and splitting would make of it; the model then gets that piece directly.
+    """
 
-    def __init__(self, tokenizer, max_chunks: int = 1_500_000):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, spelled: Callable[[str], str] | None = None, max_chunks: int = 1_000_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.spelled, self.bare = tokenizer, spelled, Tokenizer(tokenizer.model)
         self.max_chunks = max_chunks
         self.forget()
 
@@ -38,7 +50,14 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the offset of each text in them; a null text has no ids."""
-        texts = pc.fill_null(texts, "")
+        texts, ids, lengths = pc.fill_null(texts, ""), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for first, last in row_blocks(flat_bytes(texts)[1], SLICE):
+            own, offsets = self._encode(texts.slice(first, last - first))
+            ids.append(own)
+            lengths.append(np.diff(offsets))
+        return np.concatenate(ids), np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         marked = pc.replace_substring_regex(texts, WORD_END, rf"\1{CUT}\2{CUT}\3")
         marked = pc.replace_substring(marked, " ", CUT + " ")
         whole = pc.match_substring_regex(texts, UNCUTTABLE)
@@ -59,13 +78,19 @@ class ChunkEncoder:
             self.forget()
         new = [c for c in chunks if c not in self.slots]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            coded = self._ids(new)
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(c) for c in coded])))
             flat = np.fromiter((i for c in coded for i in c), np.uint32)
             self.ids = np.concatenate((self.ids, flat.astype(np.uint32)))
         return np.fromiter((self.slots[c] for c in chunks), np.int64, len(chunks))
 
+    def _ids(self, chunks: list[str]) -> list[list[int]]:
+        letters = [bool(self.spelled) and c.isascii() and c[c[:1] == " " :].isalpha() for c in chunks]
+        simple = iter(self.bare.encode_batch_fast([self.spelled(c) for c, plain in zip(chunks, letters) if plain], add_special_tokens=False))
+        other = iter(self.tokenizer.encode_batch_fast([c for c, plain in zip(chunks, letters) if not plain], add_special_tokens=False))
+        return [next(simple if plain else other).ids for plain in letters]
+
     def _insert(self, texts, rows, ids, offsets):
         """Encode the texts that cannot be cut and put their ids in place."""
         if not len(rows):

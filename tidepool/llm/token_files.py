@@ -33,14 +33,14 @@ _encoders: dict[str, ChunkEncoder] = {}
 
 
 def _encoder(tokenizer_file: str) -> ChunkEncoder:
-    """One encoder a Python worker, kept over its tasks."""
+    """One encoder a Python worker, kept over its tasks; for tokenizers that drop case and white space."""
     if tokenizer_file not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
-        _encoders[tokenizer_file] = ChunkEncoder(tokenizer)
+        _encoders[tokenizer_file] = ChunkEncoder(tokenizer, lambda word: word.strip().lower())
     return _encoders[tokenizer_file]
 
 
