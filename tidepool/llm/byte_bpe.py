@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidepool.llm.chunked_encoding import ChunkEncoder
-from tidepool.llm.frames import with_columns
+from tidepool.llm.frames import small_batches, with_columns
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,32 +97,39 @@ def byte_bpe(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
+def _encode(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        ids, offsets = byte_bpe(ranks_file).encode(batch.column("text"))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = byte_bpe(ranks_file).decode(*_ids(batch.column("token_ids")))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.binary())], [*batch.schema.names, "decoded"])
+
+
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``docs`` with ``token_ids``, by the ranks in ``ranks_file``.
 
     A null or empty text has no ids.  Other columns stay; one named ``token_ids`` is replaced.
     """
     docs = docs.drop("token_ids")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = byte_bpe(ranks_file).encode(batch.column("text"))
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
-
-    return docs.mapInArrow(encode, with_columns(docs, "token_ids array<int>"))
+    return docs.mapInArrow(lambda batches: _encode(batches, ranks_file), with_columns(docs, "token_ids array<int>"))
 
 
 def decode_documents(tokens: DataFrame, ranks_file: str) -> DataFrame:
     """``tokens`` with ``decoded``, the bytes of its ``token_ids``; null ids give no bytes."""
     tokens = tokens.drop("decoded")
+    return tokens.mapInArrow(lambda batches: _decode(batches, ranks_file), with_columns(tokens, "decoded binary"))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = byte_bpe(ranks_file).decode(*_ids(batch.column("token_ids")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([r.tobytes() for r in rows], pa.binary())], [*batch.schema.names, "decoded"])
 
-    return tokens.mapInArrow(decode, with_columns(tokens, "decoded binary"))
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded``, in one pass."""
+    docs = docs.drop("token_ids", "decoded")
+    both = with_columns(docs, "token_ids array<int>, decoded binary")
+    return docs.mapInArrow(lambda batches: _decode(_encode(batches, ranks_file), ranks_file), both)
 
 
 def _ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +142,7 @@ def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = bpe.encode(batch.column("text"))
             numbers = [hashlib.sha256(r[:-1]).hexdigest() for r in _rows(bpe.decimals, ids, offsets)]
             decoded = [hashlib.sha256(r).hexdigest() for r in bpe.decode(ids, offsets)]

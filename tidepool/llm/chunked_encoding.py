@@ -23,6 +23,8 @@ from tidepool.llm.frames import flat_bytes, row_blocks
 
 # Bytes of text that are cut up and put together at a time.
 SLICE = 4 << 20
+# Chunks that the tokenizer gets at a time; what it returns takes a kilobyte or more for each.
+GROUP = 10_000
 CUT = "\x01"
 SPACES = r"\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 UNCUTTABLE = rf"\x01|[{SPACES}] (?:[{SPACES}]|\z)"
@@ -46,7 +48,7 @@ class ChunkEncoder:
     def forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.ends = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint16)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the offset of each text in them; a null text has no ids."""
@@ -78,11 +80,10 @@ class ChunkEncoder:
             self.forget()
         new = [c for c in chunks if c not in self.slots]
         if new:
-            coded = self._ids(new)
+            coded = [np.array(ids, np.uint32) for at in range(0, len(new), GROUP) for ids in self._ids(new[at : at + GROUP])]
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(c) for c in coded])))
-            flat = np.fromiter((i for c in coded for i in c), np.uint32)
-            self.ids = np.concatenate((self.ids, flat.astype(np.uint32)))
+            self.ids = np.concatenate((self.ids, *coded))
         return np.fromiter((self.slots[c] for c in chunks), np.int64, len(chunks))
 
     def _ids(self, chunks: list[str]) -> list[list[int]]:

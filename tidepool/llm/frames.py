@@ -48,6 +48,13 @@ def row_blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, at least one row each."""
+    for batch in batches:
+        for first, last in row_blocks(flat_bytes(batch.column("text"))[1], size):
+            yield batch.slice(first, last - first)
+
+
 def complete_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each key, from batches in which equal keys are neighbours."""
     open_parts: list[pa.Table] = []

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.chunked_encoding import ChunkEncoder
+from tidepool.llm.frames import small_batches
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, token_ids array<int>"
 ORC_OPTIONS = {
@@ -53,7 +54,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, written = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = encoder.encode(batch.column("text"))
             ids = np.insert(ids.astype(np.int32), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
