@@ -92,7 +92,7 @@ def _rows(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> list[memoryv
 
 @lru_cache(maxsize=2)
 def byte_bpe(path: str) -> ByteBPE:
-    """One encoder a Python worker, kept over its tasks."""
+    """One encoder a Python worker, kept over its tasks; each task lets go of the chunks that it remembered."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ByteBPE(path)
 
@@ -102,6 +102,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.R
         ids, offsets = byte_bpe(ranks_file).encode(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
         yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
+    byte_bpe(ranks_file).encoder.forget()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
@@ -148,5 +149,6 @@ def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
             decoded = [hashlib.sha256(r).hexdigest() for r in bpe.decode(ids, offsets)]
             columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(numbers, pa.string()), pa.array(decoded, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
