@@ -16,21 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidepool.llm.chunked_encoding import ChunkEncoder
+from tidepool.llm.chunked_encoding import ChunkEncoder, byte_characters
 from tidepool.llm.frames import small_batches, with_columns
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=1)
-def byte_characters() -> list[str]:
-    """The printable stand-in of each byte: itself where Latin-1 prints it, else the next character from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -57,7 +49,7 @@ class ByteBPE:
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(path)
-        self.encoder = ChunkEncoder(build_tokenizer(ranks, pattern), lambda word: word.replace(" ", byte_characters()[32]))
+        self.encoder = ChunkEncoder(build_tokenizer(ranks, pattern), str)
         table = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             table[rank] = token

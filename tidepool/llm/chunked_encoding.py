@@ -13,7 +13,10 @@ Texts with such a run, or with the character that marks the cuts, are encoded as
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +32,30 @@ CUT = "\x01"
 SPACES = r"\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 UNCUTTABLE = rf"\x01|[{SPACES}] (?:[{SPACES}]|\z)"
 WORD_END = r"([\pL\pN])([!-&(-/:-@\[-`{-~]+)(\s|\z)"
+# A word of Latin-1 letters, which no normalisation composes or splits.
+PLAIN_WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+
+
+@lru_cache(maxsize=1)
+def byte_characters() -> list[str]:
+    """The printable stand-in of each byte: itself where Latin-1 prints it, else the next character from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
 class ChunkEncoder:
-    """Encoder of Arrow string arrays that remembers up to ``max_chunks`` chunks (a bound on memory, not on texts).
+    """Byte-level encoder of Arrow string arrays that remembers up to ``max_chunks`` chunks (a bound on memory, not on texts).
 
-    ``spelled`` may give, for a chunk of ASCII letters after at most one space, the one piece that the tokenizer's
-    normalisation and splitting would make of it; the model then gets that piece directly.
+    ``spelled`` may give, for a chunk of Latin-1 letters after at most one space, the one piece of text that the tokenizer's
+    normalisation and splitting would make of it; the model then gets the bytes of that piece directly.
     """
 
     def __init__(self, tokenizer, spelled: Callable[[str], str] | None = None, max_chunks: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.spelled, self.bare = tokenizer, spelled, Tokenizer(tokenizer.model)
+        self.stand_ins = str.maketrans(dict(enumerate(byte_characters())))
         self.max_chunks = max_chunks
         self.forget()
 
@@ -67,7 +81,7 @@ class ChunkEncoder:
             marked = pc.if_else(whole, "", marked)
         chunks = pc.split_pattern(marked, CUT)
         coded = chunks.flatten().dictionary_encode()
-        slots = self._slots(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        slots = self._slots(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         starts = self.ends[slots]
         lengths = self.ends[slots + 1] - starts
         ends = np.concatenate(([0], np.cumsum(lengths)))
@@ -80,15 +94,20 @@ class ChunkEncoder:
             self.forget()
         new = [c for c in chunks if c not in self.slots]
         if new:
-            coded = [np.array(ids, np.uint32) for at in range(0, len(new), GROUP) for ids in self._ids(new[at : at + GROUP])]
+            ids, lengths = [self.ids], []
+            for at in range(0, len(new), GROUP):
+                coded = self._ids(new[at : at + GROUP])
+                lengths += map(len, coded)
+                ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(c) for c in coded])))
-            self.ids = np.concatenate((self.ids, *coded))
-        return np.fromiter((self.slots[c] for c in chunks), np.int64, len(chunks))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
+            self.ids = np.concatenate(ids)
+        return np.fromiter(map(self.slots.__getitem__, chunks), np.int64, len(chunks))
 
     def _ids(self, chunks: list[str]) -> list[list[int]]:
-        letters = [bool(self.spelled) and c.isascii() and c[c[:1] == " " :].isalpha() for c in chunks]
-        simple = iter(self.bare.encode_batch_fast([self.spelled(c) for c, plain in zip(chunks, letters) if plain], add_special_tokens=False))
+        letters = [bool(self.spelled and PLAIN_WORD.fullmatch(c)) for c in chunks]
+        pieces = [self.spelled(c).encode().decode("latin-1").translate(self.stand_ins) for c, plain in zip(chunks, letters) if plain]
+        simple = iter(self.bare.encode_batch_fast(pieces, add_special_tokens=False))
         other = iter(self.tokenizer.encode_batch_fast([c for c, plain in zip(chunks, letters) if not plain], add_special_tokens=False))
         return [next(simple if plain else other).ids for plain in letters]
 
