@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import distinct_rows
 from tidepool.operators import fraud
-from tidepool.plans import audit_jobs, cohort_reports, fraud_jobs, monitoring_jobs, product_reports, stored_jobs
+from tidepool.plans import audit_jobs, cohort_reports, fraud_jobs, monitoring_jobs, product_reports, quality_jobs, stored_jobs
 from tidepool.sources.sinks import merge_rows
 
 PLAIN = {
+    "ad_revenue_restatement": monitoring_jobs.ad_revenue_restatement,
+    "column_contract_check": quality_jobs.column_contract_check,
+    "deletion_status": audit_jobs.deletion_status,
+    "segments_payload_check": quality_jobs.segments_payload_check,
     "ad_revenue_load": monitoring_jobs.ad_revenue_load,
     "affected_user_alert_job": monitoring_jobs.affected_user_alerts,
     "cohort_cube": cohort_reports.cohort_cube,

@@ -17,7 +17,6 @@ from tidepool.functions.columns import (
     MISSIONS_STATE,
     PURCHASE,
     RACE_STATE,
-    lit_date,
     strip_all,
 )
 from tidepool.operators.rollups import order_key
@@ -209,19 +208,42 @@ def observed_timed_tasks(events: DataFrame) -> DataFrame:
     )
 
 
+def intended_race(sheet: DataFrame) -> DataFrame:
+    """Race sheet as one row per (live-ops id, segment, place); the later sheet row wins."""
+    fields = ("target_points", "reward_1_id", "reward_1_count", "reward_2_id", "reward_2_count")
+    keys = [F.col("race_live_ops_id").alias("live_ops_id"), F.lower(strip_all(F.col("segment_id"))).alias("segment"), F.col("place")]
+    latest = sheet.groupBy(*keys).agg(F.max_by(F.struct(*fields), "config_row").alias("_r"))
+    return latest.select(
+        "live_ops_id", "segment", "place", "_r.target_points",
+        *[F.col(f"_r.reward_{r}_id").alias(f"item_id_{r}") for r in (1, 2)],
+        *[F.col(f"_r.reward_{r}_count").alias(f"item_quantity_{r}") for r in (1, 2)],
+    )
+
+
+def intended_pools(sheet: DataFrame, rewards: int = 5) -> DataFrame:
+    """Timed-task sheet as one reward pool per (live-ops id, goal item); the later sheet row wins."""
+    ids = F.array_compact(F.array(*[F.col(f"reward_{k}_id") for k in range(1, rewards + 1)]))
+    counts = F.array_compact(F.array(*[F.col(f"reward_{k}_count") for k in range(1, rewards + 1)]))
+    pool = F.struct(ids.alias("reward_ids"), counts.alias("reward_counts"))
+    latest = sheet.groupBy(F.col("live_ops_id").alias("liveops_id"), "goal_item_id").agg(F.max_by(pool, "config_row").alias("_r"))
+    return latest.select("liveops_id", "goal_item_id", "_r.*")
+
+
 def audit_reward_pool(observed: DataFrame, expected: DataFrame) -> DataFrame:
-    """Timed tasks: the task must equal the goal item; items 1-3 and quantity 1 must be in the reward pool.
+    """Timed tasks: the task must be a goal item of its live-ops id; items 1-3 and quantity 1 must be in that goal's pool.
 
-    ``expected``: liveops_id, goal_item_id, reward_ids (array), reward_counts (array).
+    ``expected``: liveops_id, goal_item_id, reward_ids (array), reward_counts (array).  An item 0 or NULL is no reward.
     """
-    j = observed.join(F.broadcast(expected), "liveops_id", "left")
-    items = F.array_compact(F.array(*[F.col(f"item_id_{k}") for k in (1, 2, 3)]))
-    missing_items = F.array_except(items, F.coalesce(F.col("reward_ids"), F.array().cast("array<bigint>")))
+    known = expected.select("liveops_id").distinct().withColumn("_known", F.lit(True))
+    pools = expected.withColumnRenamed("goal_item_id", "task_id").withColumn("_goal", F.lit(True))
+    j = observed.join(F.broadcast(known), "liveops_id", "left").join(F.broadcast(pools), ["liveops_id", "task_id"], "left")
+    items = F.filter(F.array(*[F.col(f"item_id_{k}") for k in (1, 2, 3)]), lambda i: F.coalesce(i, F.lit(0)) != 0)
+    in_pool = F.array_contains("reward_counts", F.col("item_quantity_1")) | (F.coalesce("item_quantity_1", F.lit(0)) == 0)
     diffs = F.array_compact(F.array(
-        F.when(F.col("goal_item_id").isNull(), F.lit("missing_expected")),
-        F.when(F.col("goal_item_id").isNotNull() & ~F.col("task_id").eqNullSafe(F.col("goal_item_id")), F.lit("task_id")),
-        F.when(F.col("goal_item_id").isNotNull() & (F.size(missing_items) > 0), F.lit("items")),
-        F.when(F.col("goal_item_id").isNotNull() & ~F.coalesce(F.array_contains(F.col("reward_counts"), F.col("item_quantity_1")), F.lit(False)), F.lit("item_quantity_1")),
+        F.when(F.col("_known").isNull(), F.lit("missing_expected")),
+        F.when(F.col("_known") & F.col("_goal").isNull(), F.lit("task_id")),
+        F.when(F.col("_goal") & (F.size(F.array_except(items, "reward_ids")) > 0), F.lit("items")),
+        F.when(F.col("_goal") & ~F.coalesce(in_pool, F.lit(False)), F.lit("item_quantity_1")),
     ))
     return j.select(
         "distinct_id", "liveops_id", (F.size(diffs) > 0).alias("is_difference"), F.array_join(diffs, ",").alias("differences")
@@ -252,10 +274,12 @@ def audit_report(segments: DataFrame, positions: DataFrame, feature: str = "miss
     )
 
 
-def audit_totals(report: DataFrame) -> DataFrame:
-    return report.groupBy("feature", F.coalesce("difference_type", F.lit("match")).alias("verdict")).agg(
-        F.count_distinct("distinct_id").alias("users")
-    )
+def user_verdicts(report: DataFrame) -> DataFrame:
+    """The most serious verdict of each user; of equal ones, that of the smallest live-ops id."""
+    kind = F.col("difference_type")
+    rank = F.when(kind == "segment_mismatch", 0).when(kind == "missing_config", 1).when(kind == "field_difference", 2).otherwise(3)
+    row = F.struct(*[c for c in report.columns if c != "distinct_id"])
+    return report.groupBy("distinct_id").agg(F.min_by(row, F.struct(rank, "live_ops_id")).alias("_r")).select("distinct_id", "_r.*")
 
 
 def segment_at_event(events: DataFrame, lookback_days: int = 7) -> DataFrame:
@@ -292,7 +316,3 @@ def clean_population(events: DataFrame, installs: DataFrame, suspects: DataFrame
     if suspects is not None:
         ev = ev.join(suspects.select("distinct_id"), "distinct_id", "left_anti")
     return ev
-
-
-def since_filter(events: DataFrame, since) -> DataFrame:
-    return events.filter(F.col("date") >= lit_date(since))

@@ -41,45 +41,24 @@ def audit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mission_config_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per (user, live-ops id): segment mismatch, missing config, field differences or a match."""
+    """One verdict per user, the most serious one: segment mismatch, missing config, field differences or a match."""
     t = Tables(spark, data_dir)
     seg = audit.audit_segments(audit.observed_segments(t.game_events), t.mission_sheet)
     pos = audit.audit_positions(audit.observed_missions(t.game_events), audit.expected_config(t.mission_sheet))
-    return audit.audit_report(seg, pos)
-
-
-def consensus_race_config(observed: DataFrame) -> DataFrame:
-    """Intended race configuration per (live-ops id, segment, place): the configuration most users received.
-
-    The warehouse holds no race sheet, so the modal received configuration
-    stands in for it; users who received anything else are the outliers.
-    """
-    o = observed.withColumn("segment", F.lower(F.trim(F.col("config_segment")))).withColumnRenamed("race_live_ops_id", "live_ops_id")
-    cfg = F.struct("target_points", "item_id_1", "item_quantity_1", "item_id_2", "item_quantity_2")
-    counts = o.groupBy("live_ops_id", "segment", "place", cfg.alias("cfg")).agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("live_ops_id", "segment", "place").agg(F.max_by("cfg", F.struct("n", F.col("cfg"))).alias("cfg"))
-    return best.select("live_ops_id", "segment", "place", "cfg.*")
+    return audit.user_verdicts(audit.audit_report(seg, pos))
 
 
 def audit_race_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = Tables(spark, data_dir).game_events.filter(F.col("mp_event_name") == RACE_STATE)
-    observed = audit.observed_race(ev)
-    return audit.audit_race_rewards(observed, consensus_race_config(observed))
-
-
-def consensus_reward_pool(observed: DataFrame) -> DataFrame:
-    """Intended timed-task pool per live-ops id: the most common goal item and every item handed out with it."""
-    goals = observed.groupBy("liveops_id", "task_id").agg(F.count(F.lit(1)).alias("n"))
-    goal = goals.groupBy("liveops_id").agg(F.max_by("task_id", F.struct("n", "task_id")).alias("goal_item_id"))
-    items = observed.select("liveops_id", F.explode(F.array("item_id_1", "item_id_2", "item_id_3")).alias("i")).filter(F.col("i").isNotNull())
-    pool = items.groupBy("liveops_id").agg(F.array_sort(F.collect_set("i")).alias("reward_ids"))
-    qty = observed.groupBy("liveops_id").agg(F.array_sort(F.collect_set("item_quantity_1")).alias("reward_counts"))
-    return goal.join(pool, "liveops_id", "left").join(qty, "liveops_id", "left")
+    """Race targets and place rewards that users received at board level 1 against the race sheet."""
+    t = Tables(spark, data_dir)
+    observed = audit.observed_race(t.game_events.filter(F.col("mp_event_name") == RACE_STATE))
+    return audit.audit_race_rewards(observed, audit.intended_race(t.race_config))
 
 
 def audit_reward_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    observed = audit.observed_timed_tasks(Tables(spark, data_dir).game_events)
-    return audit.audit_reward_pool(observed, consensus_reward_pool(observed))
+    """Timed-task goals and rewards that users received against the pools of the timed-task sheet."""
+    t = Tables(spark, data_dir)
+    return audit.audit_reward_pool(audit.observed_timed_tasks(t.game_events), audit.intended_pools(t.timed_task_config))
 
 
 # -------------------------------------------------------------- privacy ---

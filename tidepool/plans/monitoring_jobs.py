@@ -15,6 +15,7 @@ from tidepool.sources.tables import Tables
 
 AS_OF = "2026-02-01"
 ALERT_AS_OF = "2026-01-31T12:00:00Z"
+AD_REVENUE_COLUMNS = ("timestamp", "date", "ad_unit_id", "ad_format", "country", "user_id", "revenue", "platform")
 
 
 def minute_counts(spark: SparkSession, data_dir: str, start="2026-01-31T00:00:00Z", end="2026-01-31T06:00:00Z") -> DataFrame:
@@ -185,9 +186,7 @@ def ad_revenue_restatement(spark: SparkSession, data_dir: str, start="2026-01-30
     fresh = reports.ingest_ad_revenue(rows.filter(F.col("report_file").endswith("_restated.csv")))
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     kept = existing.filter(~F.col("date").between(lo, hi))
-    return kept.unionByName(fresh.filter(F.col("date").between(lo, hi))).select(
-        "timestamp", "date", "ad_unit_id", "ad_format", "country", "user_id", "revenue", "platform"
-    )
+    return kept.unionByName(fresh.filter(F.col("date").between(lo, hi))).select(*AD_REVENUE_COLUMNS)
 
 
 def ad_revenue_restatement_job(spark: SparkSession, data_dir: str, table_path: str, start="2026-01-30", end="2026-01-31"):

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import fraud, funnels
-from tidepool.plans import audit_jobs, cohort_reports, fraud_jobs, monitoring_jobs, product_reports
+from tidepool.plans import audit_jobs, cohort_reports, fraud_jobs, monitoring_jobs, product_reports, quality_jobs
 from tidepool.session import job_dir
-from tidepool.sources.sinks import stored_table
+from tidepool.sources.sinks import replace_table, stored_table
 from tidepool.sources.tables import Tables
 
 
@@ -93,3 +93,26 @@ def recent_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest entries of the stored block list, by the time they were first listed."""
     listed = fraud_jobs.daily_fraud_run(spark, data_dir)
     return fraud.recent_fraud(listed.drop("first_listed_at"), listed.select("distinct_id", "first_listed_at"))
+
+
+def column_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract checks of the ad report, with the violating rows stored beside the summary."""
+    return quality_jobs.column_contract_job(spark, data_dir, job_dir(spark, "column_contracts"))
+
+
+def segments_payload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of active-segment payloads, with the invalid ones stored beside the summary."""
+    return quality_jobs.segments_payload_job(spark, data_dir, job_dir(spark, "segment_payloads"))
+
+
+def deletion_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of each deletion ticket, with a stored row for each that changed."""
+    return audit_jobs.deletion_status_job(spark, data_dir, os.path.join(job_dir(spark, "deletion_status"), "changes"))
+
+
+def ad_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ad revenue table after replacing the restated dates."""
+    path = job_dir(spark, "ad_revenue")
+    replace_table(monitoring_jobs.ad_revenue_load(spark, data_dir), path, ["date"])
+    restated, _ = monitoring_jobs.ad_revenue_restatement_job(spark, data_dir, path)
+    return restated.select(*monitoring_jobs.AD_REVENUE_COLUMNS)
