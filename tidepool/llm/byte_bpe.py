@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidepool.llm.chunked_encoding import ChunkEncoder, byte_characters
-from tidepool.llm.frames import small_batches, with_columns
+from tidepool.llm.frames import release_memory, small_batches, with_columns
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,6 +95,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.R
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
         yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
     byte_bpe(ranks_file).encoder.forget()
+    release_memory()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
@@ -142,5 +143,6 @@ def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(numbers, pa.string()), pa.array(decoded, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
         bpe.encoder.forget()
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

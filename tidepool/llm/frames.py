@@ -48,6 +48,11 @@ def row_blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse, at the end of a task: its Python worker lives on beside other tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, at least one row each."""
     for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
-from tidepool.llm.frames import complete_groups, flat_bytes, stored
+from tidepool.llm.frames import complete_groups, flat_bytes, release_memory, small_batches, stored
 from tidepool.llm.shingles import mixed, shingle_sets
 
 COUNTERS = 1 << 20
@@ -40,11 +40,12 @@ def count_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for own in shingle_sets(*flat_bytes(batch.column("text")), width):
                 counts[own & np.uint64(COUNTERS - 1)] += 1
         parts = np.minimum(counts, 65535).astype(np.uint16).reshape(16, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
+        release_memory()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -66,7 +67,7 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.minimum(counters.value, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(*flat_bytes(batch.column("text")), width)
             sizes = np.array([len(s) for s in sets], np.int64)
             firsts = np.where(sizes > 0, sizes - least_overlap(sizes, percent) + 1, 0)
@@ -74,6 +75,7 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
             found_by = pa.array([s[o].view(np.int64) for s, o in zip(sets, order)], pa.list_(pa.int64()))
             sums = [pa.array(np.array([f(s) for s in sets], np.uint64).view(np.int64)) for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mixed(s + np.uint64(1)).sum(dtype=np.uint64))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *sums, found_by, pa.array([signature(s) for s in sets], pa.binary())], names)
+        release_memory()
 
     described = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, sum_1 long, sum_2 long, found_by array<long>, signature binary")
     return stored(described, "shingle_profiles")
@@ -154,6 +156,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             sets = shingle_sets(*flat_bytes(group["text"]), width)
             links = SignatureTree(sets, percent, sides).links()
             yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
+        release_memory()
 
     links = met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(search, "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "first")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import flat_bytes, with_columns
+from tidepool.llm.frames import flat_bytes, release_memory, small_batches, with_columns
 
 UNKNOWN = "und"
 WINDOW = 128
@@ -131,7 +131,7 @@ def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pc.fill_null(batch.column("text"), "")
             letters = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             names, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
@@ -141,6 +141,7 @@ def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                 names[letters] = np.array(network.languages, object)[means.argmax(axis=1)][letters]
                 scores[letters] = np.clip(means.max(axis=1), 0, 1)[letters]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], [*batch.schema.names, "lang_pred", "score"])
+        release_memory()
 
     return docs.mapInArrow(label, with_columns(docs, "lang_pred string, score double"))
 
