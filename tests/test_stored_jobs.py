@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import distinct_rows
-from tidepool.operators import fraud
+from tidepool.operators import fraud, monitoring, quality
 from tidepool.plans import audit_jobs, cohort_reports, fraud_jobs, monitoring_jobs, product_reports, quality_jobs, stored_jobs
 from tidepool.sources.sinks import merge_rows
 
@@ -64,3 +64,42 @@ def test_merged_new_key_keeps_all_its_columns(spark):
     target = spark.createDataFrame([(1, "old", "x")], "k int, status string, note string")
     changes = spark.createDataFrame([(1, "new", "y"), (2, "open", "z")], "k int, status string, note string")
     assert sorted(map(tuple, merge_rows(target, changes, ["k"], ["status"]).collect())) == [(1, "new", "x"), (2, "open", "z")]
+
+
+def test_stored_alert_rules_fire_stay_quiet_are_capped_or_fail(spark):
+    # rules and log made up for the test
+    rules = [
+        (1, "fires", "SELECT id FROM range(5)", "D", "T", 5, 6, None, None, None, None),
+        (2, "capped", "SELECT id FROM range(5)", "H", "T", 1, 1, None, 1, 2, None),
+        (3, "zero counts", "SELECT 0 AS error_count FROM range(5)", "D", "T", 1, None, None, None, None, None),
+        (4, "broken", "SELEC 1", "D", "T", 1, None, None, None, None, None),
+        (5, "unusable", "SELECT 1", "D", "T", 0, None, None, None, None, None),
+        (6, "inactive", "SELECT 1", "D", "F", 1, None, None, None, None, None),
+    ]
+    tiers = ", ".join(f"{kind}_{tier} long" for kind in ("threshold", "max_hourly_alerts") for tier in monitoring.TIERS)
+    sheet = spark.createDataFrame(rules, f"alert_id long, name string, sql string, resolution string, is_active string, {tiers}")
+    log = spark.sql("SELECT 2L alert_id, explode(array('sandbox', 'non_critical')) tier, date'2026-01-31' execution_date, true alert_generated, true success")
+    decided, unusable = monitoring.evaluate_alert_sheet(spark, sheet, log, "2026-01-31")
+    assert {(r.alert_id, r.tier): (r.row_count, r.decision) for r in decided.collect()} == {
+        (1, "sandbox"): (5, "sent"), (1, "non_critical"): (5, "quiet"), (2, "sandbox"): (5, "capped"), (2, "non_critical"): (5, "sent"),
+        (3, "sandbox"): (5, "quiet"), (4, "sandbox"): (None, "failed"),
+    }
+    assert [r.alert_id for r in unusable.collect()] == [5]
+
+
+def test_event_contracts_tell_valid_from_invalid_values(spark):
+    # per column: a valid and an invalid value
+    values = {
+        "price_usd": (0.0, -1.0), "chapter": (118.0, 119.0), "delta_credits": (-400.0, 1.0), "mp_os": (" iOS", "ios"), "mp_country_code": ("DE ", "de"),
+        "purchase_id": ("a.b-_", "abcd"), "google_order_number": ("G.1", ""), "res_timestamp": (1577836800000.0, 1577836799999.0),
+    }
+    rows = spark.createDataFrame([*zip(*values.values()), (float("nan"), *[None] * 7)], ", ".join(f"{c} {'string' if isinstance(v[0], str) else 'double'}" for c, v in values.items()))
+    contracts = {c: rule for c, rule in quality.event_contracts(["DE"]).items() if c in values}
+    summary, bad = quality.check_table(rows, contracts, blank_is_null=False)
+    assert {(r.tested, r.valid, r.nulls) for r in summary.collect()} == {(2, 1, 1)}
+    assert sorted(r.failed_column for r in bad.collect()) == sorted(values)
+
+
+def test_stored_alert_sheet_and_event_contracts_run_on_tables(spark, small_dir):
+    assert stored_jobs.sql_alert_rules(spark, small_dir).where("decision = 'failed'").count() > 0
+    assert stored_jobs.event_contract_check(spark, small_dir).count() == 17

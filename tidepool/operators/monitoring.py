@@ -11,11 +11,12 @@ retention and the alert schedule, not by the event volume.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,7 @@ from tidepool.functions.columns import (
     as_timestamp,
     clean_events,
     epoch_ms,
+    lit_date,
 )
 from tidepool.sources.events import scan_events
 
@@ -225,42 +227,64 @@ def daily_cap(history: DataFrame, cap: int = 3) -> DataFrame:
 # ------------------------------------------------------------ sql rules ---
 
 
-def evaluate_sql_rules(spark: SparkSession, rules: Sequence[dict], as_of) -> DataFrame:
-    """Run each stored SQL rule and decide which tiers fire.
+TIERS = ("sandbox", "non_critical", "critical")
 
-    A rule is a dict with ``alert_id``, ``name``, ``sql`` and ``threshold_<tier>``
-    for tiers sandbox, non_critical and critical.  Every tier whose threshold
-    is met by the row count fires, unless there are no rows or the first
-    row's ``*count*`` columns are all 0.  A failing rule is logged with its
-    error and does not stop the others.  Row counting runs on the cluster;
-    only the count and the first row come back.
+
+def rule_problem(rule: Row) -> str | None:
+    """Why a stored rule cannot be used, or None."""
+    thresholds = [rule[f"threshold_{tier}"] for tier in TIERS if rule[f"threshold_{tier}"] is not None]
+    if rule["resolution"] not in ("H", "D"):
+        return "resolution is neither H nor D"
+    if not thresholds:
+        return "no threshold"
+    return "threshold of 0 or less" if min(thresholds) <= 0 else None
+
+
+def measure_rule(spark: SparkSession, sql: str) -> Row:
+    """``n`` rows of a rule's result, whether all its count columns are 0, and one row as JSON, in one pass."""
+    result = spark.sql(sql)
+    counts = [f for f in result.schema.fields if "count" in f.name.lower()]
+    zero = [F.coalesce(F.col(f"`{f.name}`") == 0, F.lit(False)) if isinstance(f.dataType, T.NumericType) else F.lit(False) for f in counts]
+    silent = F.bool_and(reduce(Column.__and__, zero)) if zero else F.lit(False)
+    return result.agg(F.count(F.lit(1)).alias("n"), F.coalesce(silent, F.lit(False)).alias("silent"), F.min(F.to_json(F.struct("*"))).alias("sample")).first()
+
+
+def evaluate_alert_sheet(spark: SparkSession, rules: DataFrame, log: DataFrame, run_date) -> tuple[DataFrame, DataFrame]:
+    """Decide for each usable rule and tier whether to alert; also returns the active rules that cannot be used.
+
+    ``rules`` is a sheet that people keep by hand; each statement in it runs once, on the views of ``spark``, and only its
+    count and one row come back.  A statement that fails is reported and does not stop the others.  An hourly rule is capped
+    once ``log`` has as many alerts of the day as its tier allows.
     """
-    tiers = ("sandbox", "non_critical", "critical")
-    out = []
-    t = as_timestamp(as_of)
-    for rule in rules:
-        try:
-            df = spark.sql(rule["sql"])
-            n = df.count()
-            first = df.limit(1).collect()
-            first_row = first[0].asDict() if first else {}
-            counts = [v for k, v in first_row.items() if "count" in k.lower()]
-            silent = n == 0 or (counts and all((v or 0) == 0 for v in counts))
-            sample = json.dumps({k: str(v)[:1000] for k, v in first_row.items()})
-            err = None
-        except Exception as exc:  # a broken rule is reported, the rest still run
-            n, silent, sample, err = 0, True, None, str(exc)[:1000]
-        for tier in tiers:
-            thr = rule.get(f"threshold_{tier}")
-            if thr is None:
-                continue
-            fired = (not silent) and err is None and n >= int(thr)
-            out.append((int(rule["alert_id"]), rule["name"], tier, int(n), int(thr), bool(fired), err is None, err, sample, n > 100, t))
-    schema = (
-        "rule_id bigint, alert_name string, tier string, row_count bigint, threshold_value bigint, alert_generated boolean,"
-        " success boolean, error_message string, first_row string, high_volume boolean, execution_timestamp timestamp"
+    active = rules.where(F.col("is_active") == "T").collect()
+    measured: dict[str, tuple] = {}
+    found, unusable = [], []
+    for rule in active:
+        if problem := rule_problem(rule):
+            unusable.append((rule["alert_id"], rule["name"], problem))
+            continue
+        if rule["sql"] not in measured:
+            try:
+                measured[rule["sql"]] = (*measure_rule(spark, rule["sql"]), None)
+            except PySparkException as error:
+                measured[rule["sql"]] = (None, False, None, str(error)[:1000])
+        for tier in TIERS:
+            if rule[f"threshold_{tier}"] is not None:
+                cap = rule[f"max_hourly_alerts_{tier}"] if rule["resolution"] == "H" else None
+                found.append((rule["alert_id"], rule["name"], tier, rule[f"threshold_{tier}"], cap, *measured[rule["sql"]]))
+    schema = "alert_id long, name string, tier string, threshold long, cap long, row_count long, silent boolean, sample string, error string"
+    session = log.sparkSession
+    sent = log.where((F.col("execution_date") == lit_date(run_date)) & F.col("alert_generated") & F.col("success"))
+    sent = sent.groupBy("alert_id", "tier").agg(F.count(F.lit(1)).alias("sent"))
+    decision = (
+        F.when(F.col("row_count").isNull(), "failed")
+        .when((F.col("row_count") < F.col("threshold")) | F.col("silent"), "quiet")
+        .when((F.col("cap") > 0) & (F.coalesce("sent", F.lit(0)) >= F.col("cap")), "capped")
+        .otherwise("sent")
     )
-    return spark.createDataFrame(out, schema)
+    decided = session.createDataFrame(found, schema).join(sent, ["alert_id", "tier"], "left")
+    decided = decided.select("alert_id", "name", "tier", "threshold", "row_count", decision.alias("decision"), "sample", "error")
+    return decided, session.createDataFrame(unusable, "alert_id long, name string, reason string")
 
 
 # ------------------------------------------------------- temporary users ---
@@ -282,8 +306,11 @@ def temporary_users(events: DataFrame, as_of=None, known: DataFrame | None = Non
         lo = epoch_ms(as_of) - days_back * 86_400_000.0
         priv = priv.filter((F.col("date") >= F.lit(_ms_to_ts(lo).date())) & (F.col("res_timestamp") >= lo))
     priv = priv.select("distinct_id", "device_id", F.col("res_timestamp").alias("l_ts"))
+    restores = events
+    if days_back is not None and as_of is not None:
+        restores = restores.filter((F.col("date") >= F.lit(_ms_to_ts(lo).date())) & (F.col("res_timestamp") >= lo))
     restores = (
-        events.filter((F.col("mp_event_name") == STATE_RESTORE) & F.col("device_id").isNotNull())
+        restores.filter((F.col("mp_event_name") == STATE_RESTORE) & F.col("device_id").isNotNull())
         .select("device_id", F.col("res_timestamp").alias("r_ts"))
         .distinct()
     )

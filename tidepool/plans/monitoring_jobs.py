@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.columns import lit_date
 from tidepool.operators import monitoring
 from tidepool.sources import events as event_sources
 from tidepool.sources import reports
 from tidepool.sources.sinks import append_table, read_snapshot, reload_date_range, replace_table
-from tidepool.sources.tables import Tables
+from tidepool.sources.tables import Tables, read_table
 
 AS_OF = "2026-02-01"
 ALERT_AS_OF = "2026-01-31T12:00:00Z"
@@ -104,51 +105,24 @@ def audience_outbox(spark: SparkSession, data_dir: str, as_of="2026-02-01T00:00:
     return monitoring.audience_batches(users, "is_offerwall_user", as_of)
 
 
-def sql_alert_rules(data_dir: str) -> list[dict]:
-    """Stored SQL alert rules over the warehouse views (rule id, SQL and tier thresholds)."""
-    return [
-        {
-            "alert_id": 1,
-            "name": "client errors in the last day",
-            "sql": "SELECT mp_event_name, count(*) AS error_count FROM game_events "
-                   "WHERE mp_event_name = 'client_error' AND date >= date'2026-01-30' GROUP BY mp_event_name",
-            "threshold_sandbox": 1, "threshold_non_critical": 1, "threshold_critical": 2,
-        },
-        {
-            "alert_id": 2,
-            "name": "users with negative credit balance",
-            "sql": "SELECT distinct_id, count(*) AS negative_count FROM game_events WHERE credit_balance < 0 GROUP BY distinct_id",
-            "threshold_sandbox": 1, "threshold_non_critical": 5, "threshold_critical": 50,
-        },
-        {
-            "alert_id": 3,
-            "name": "store refunds",
-            "sql": "SELECT order_number, 0 AS refund_count FROM store_orders WHERE financial_status = 'Refund'",
-            "threshold_sandbox": 1, "threshold_non_critical": 10, "threshold_critical": 100,
-        },
-        {
-            "alert_id": 4,
-            "name": "broken rule",
-            "sql": "SELECT missing_column FROM game_events",
-            "threshold_sandbox": 1, "threshold_non_critical": None, "threshold_critical": None,
-        },
-    ]
-
-
-def sql_alert_job(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF, hourly_cap: int = 3) -> DataFrame:
-    """Evaluate the stored SQL rules over the warehouse views, then apply the hourly cap from history."""
+def sql_alert_job(spark: SparkSession, data_dir: str, out_dir: str, run_date="2026-01-31") -> DataFrame:
+    """Run the stored sheet of SQL alert rules; returns a row for each usable rule and tier.
+
+    Writes below ``out_dir``: every decision to ``sql_alert_log``, a message per sent alert to ``sql_alert_outbox`` and the
+    active rules that cannot be used to ``unusable_rules``.
+    """
+    views = spark.newSession()  # the rules' table names stay out of the caller's session
+    for name in ("game_events", "installs", "store_orders", "campaign_spend"):
+        read_table(views, data_dir, name).createOrReplaceTempView(name)
     t = Tables(spark, data_dir)
-    for name in ("game_events", "store_orders", "installs"):
-        getattr(t, name).createOrReplaceTempView(name)
-    decisions = monitoring.evaluate_sql_rules(spark, sql_alert_rules(data_dir), as_of)
-    day = F.to_date(F.lit(as_of).cast("timestamp"))
-    sent_today = (
-        t.alert_history.filter(F.col("success") & F.col("alert_generated") & (F.col("execution_date") == day))
-        .groupBy("rule_id")
-        .agg(F.count(F.lit(1)).alias("_sent"))
-    )
-    d = decisions.join(sent_today, "rule_id", "left")
-    return d.withColumn("capped", F.col("alert_generated") & (F.coalesce("_sent", F.lit(0)) >= hourly_cap)).drop("_sent")
+    decided, unusable = monitoring.evaluate_alert_sheet(views, t.sql_alert_sheet, t.sql_alert_log, run_date)
+    decided = spark.read.parquet(replace_table(decided, os.path.join(out_dir, "decisions")))
+    logged = decided.withColumns({"alert_generated": F.col("decision") == "sent", "success": F.col("decision") != "failed", "execution_date": lit_date(run_date)})
+    append_table(logged, os.path.join(out_dir, "sql_alert_log"))
+    messages = decided.where("decision = 'sent'").select("alert_id", "tier", F.format_string("%s: %d rows, for example %s", "name", "row_count", "sample").alias("text"))
+    append_table(messages, os.path.join(out_dir, "sql_alert_outbox"))
+    replace_table(unusable, os.path.join(out_dir, "unusable_rules"))
+    return decided.select("alert_id", "tier", "threshold", "row_count", "decision")
 
 
 # --------------------------------------------------------------- ingest ---

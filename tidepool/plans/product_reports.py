@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.columns import MISSIONS_STATE, PURCHASE, lit_date
+from tidepool.functions.columns import MISSIONS_STATE, PURCHASE, lit_date, lit_ts
 from tidepool.operators import funnels, kpis, relational, rollups
 from tidepool.sources.sinks import refresh_partitions, replace_table
 from tidepool.sources.tables import Tables
@@ -360,3 +360,20 @@ def extract_properties(spark: SparkSession, data_dir: str, min_points: int = 100
     return typed.filter(F.col("target_points") >= min_points).select(
         "distinct_id", "res_timestamp", "config_segment", "current_level", "target_points"
     )
+
+
+def event_rollup_refresh(spark: SparkSession, data_dir: str, out_dir: str, since="2026-01-25", as_of=AS_OF) -> DataFrame:
+    """Bring the stored event summary up to date with the rows that arrived in ``[since, as_of)``, however old their dates.
+
+    Only the dates that such rows touch are replaced; ``refreshed`` marks them.
+    """
+    events = Tables(spark, data_dir).game_events.where(F.col("ingested_at") < lit_ts(as_of))
+    new, path = F.col("ingested_at") >= lit_ts(since), os.path.join(out_dir, "event_daily_summary")
+    before = rollups.event_daily_summary(events.where(~new))
+    refresh_partitions(before, path)
+    touched = events.where(new).select("date").distinct()
+    touched = spark.read.parquet(replace_table(touched, os.path.join(out_dir, "refreshed_dates")))
+    refresh_partitions(rollups.event_daily_summary(events.join(F.broadcast(touched), "date", "left_semi")), path)
+    summary = spark.read.schema(before.schema).parquet(path).select(*before.columns)
+    marks = F.broadcast(touched.withColumn("_new", F.lit(True)))
+    return summary.join(marks, "date", "left").select(*before.columns, F.coalesce("_new", F.lit(False)).alias("refreshed"))

@@ -100,6 +100,21 @@ def column_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_jobs.column_contract_job(spark, data_dir, job_dir(spark, "column_contracts"))
 
 
+def event_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract checks of the event log, with the violating rows stored beside the summary."""
+    return quality_jobs.event_contract_job(spark, data_dir, job_dir(spark, "event_contracts"))
+
+
+def sql_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions on the stored SQL alert rules, logged and with a message for each alert."""
+    return monitoring_jobs.sql_alert_job(spark, data_dir, job_dir(spark, "sql_alerts"))
+
+
+def event_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event summary after recomputing the dates that newly arrived rows touch."""
+    return product_reports.event_rollup_refresh(spark, data_dir, job_dir(spark, "event_rollup"))
+
+
 def segments_payload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of active-segment payloads, with the invalid ones stored beside the summary."""
     return quality_jobs.segments_payload_job(spark, data_dir, job_dir(spark, "segment_payloads"))
