@@ -49,6 +49,16 @@ def test_texts_stay_valid_and_keep_other_columns(table):
     assert sorted((str(r.doc_id), r.text) for r in found) == [("1", text), ("2", "x"), ("4", None), ("None", "short")]
 
 
+def test_rows_that_share_an_id_or_have_none_are_documents_of_their_own(table):
+    rng = random.Random(4)
+    one, two, three, four = ("".join(rng.choice("abcdefgh ") for _ in range(size)) + "." for size in (300, 150, 400, 200))
+    rows = [(7, one), (7, one), (7, two), (None, three), (None, three), (None, four), (None, "short"), (None, "short"), (9, four + two)]
+    found = repeated_passages.without_repeats(table(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted([("7", one), ("7", two), ("None", three), ("None", four), ("None", "short"), ("None", "short")])
+    digests = repeated_passages.repeat_digests(table(rows, "doc_id long, text string")).collect()
+    assert len(digests) == len(rows) and sum(r.n_removed for r in digests) == len(one + three + four + two)
+
+
 def groups(docs, width, percent):
     sets = {}
     for doc_id, text in docs:

@@ -10,7 +10,8 @@ Sorting a suffix for each byte would move a hundred times the corpus.  It is eno
    the anchor (known from the common prefixes) and before it.
 4. Each document loses the bytes that repeated windows cover.
 
-Documents are in the order of doc_id; bytes are those of UTF-8.
+Each row is a document of its own.  They are in the order of doc_id, rows without one first, and those that share one in the
+order of a hash of their texts; bytes are those of UTF-8.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ from tidepool.llm.suffix_merge import decoded, front_code, merge
 BLOCK = 1 << 17
 # Suffixes that a task sorts at a time.
 SORT_ROWS = 100_000
-NO_ID = -(1 << 63)
 RUN_SCHEMA = "bucket int, shared binary, lengths binary, rests binary, left binary, doc_id binary, place binary"
 SPAN_SCHEMA = "key long, start int, end int"
 
@@ -84,18 +84,28 @@ class Windows:
         return hashes[anchors[firsts]], anchors[firsts], windows[firsts], windows[lasts]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``: doc_id, or the least number for rows without one."""
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number that each row has alone, and ``_hash`` of its text.
+
+    They are written once, so that all who read them see the same numbers.
+    """
+    return stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64("text")}), "numbered_rows")
+
+
+def row_order(rows: DataFrame) -> DataFrame:
+    """_row of the numbered ``rows`` and ``_key``, which grows in the order of the documents."""
+    order = "doc_id", "_hash", "_row"
+    placed = rows.select(*order).repartitionByRange(partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+    return stored(placed.select("_row", F.monotonically_increasing_id().alias("_key")), "row_order")
 
 
-def repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
-    """_key and ``_places`` (byte of the anchor, distance of its first and last window) of anchors that occur again."""
+def repeated_anchors(rows: DataFrame, windows: Windows) -> DataFrame:
+    """_row and ``_places`` (byte of the anchor, distance of its first and last window) of anchors that occur again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
-            keys, found = batch.column("_key").to_numpy(), []
+            keys, found = batch.column("_row").to_numpy(), []
             for low, high in row_blocks(offsets, BLOCK):
                 ends = offsets[low : high + 1] - offsets[low]
                 hashes, at, first, last = windows.anchors(data[offsets[low] : offsets[high]], ends)
@@ -111,9 +121,9 @@ def repeated_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
                 columns = [pa.array(hashes.view(np.int64)), pa.array(key), pa.array(place), pa.array(count[group] > 1)]
                 yield pa.RecordBatch.from_arrays(columns, ["hash", "key", "place", "known"])
 
-    anchors = keyed(docs).select("_key", "text").mapInArrow(run, "hash long, key long, place long, known boolean")
+    anchors = rows.select("_row", "text").mapInArrow(run, "hash long, key long, place long, known boolean")
     again = anchors.selectExpr("key", "place", "known OR count(1) OVER (PARTITION BY hash) > 1 AS again").where("again")
-    return stored(again.groupBy(F.col("key").alias("_key")).agg(F.collect_list("place").alias("_places")), "repeated_anchors")
+    return stored(again.groupBy(F.col("key").alias("_row")).agg(F.collect_list("place").alias("_places")), "repeated_anchors")
 
 
 def sorted_runs(key: np.ndarray, data: np.ndarray, starts: np.ndarray, place: np.ndarray, windows: Windows, buckets: int):
@@ -197,12 +207,13 @@ def merged_repeats(runs: list[dict], windows: Windows) -> tuple[np.ndarray, np.n
     return key[row], at - high + 1, at - low + windows.length
 
 
-def repeated_spans(docs: DataFrame, texts: DataFrame, windows: Windows) -> DataFrame:
-    """_key and ``spans``, the (start, end) of bytes to remove, of documents that have any.
+def repeated_spans(rows: DataFrame, texts: DataFrame, windows: Windows) -> DataFrame:
+    """_row and ``spans``, the (start, end) of bytes to remove, of documents that have any.
 
-    ``texts``: the keyed documents as they are dealt out for the caller's own join, so both use one shuffle.
+    ``texts``: the numbered rows as they are dealt out for the caller's own join, so both use one shuffle.
     """
-    buckets = partitions(docs.sparkSession)
+    buckets = partitions(rows.sparkSession)
+    order = row_order(rows)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,9 +241,10 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, windows: Windows) -> DataF
             key, start, end = joined(*(np.concatenate(c) for c in zip(*found)))
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["key", "start", "end"])
 
-    runs = texts.join(repeated_anchors(docs, windows), "_key").mapInArrow(sort, RUN_SCHEMA)
+    runs = texts.join(repeated_anchors(rows, windows).join(order, "_row"), "_row").mapInArrow(sort, RUN_SCHEMA)
     spans = runs.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(settle, SPAN_SCHEMA)
-    return spans.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return spans.join(order, "_key").select("_row", "spans")
 
 
 def joined(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -252,12 +264,14 @@ def joined(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
 def mark_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` (doc_id, text and others) with ``spans``, null for none; a column of that name is replaced.
 
-    Spans hold the bytes covered by a window of ``length`` bytes that also starts earlier.  Rows that repeat a doc_id with
-    the same text are one document and keep the same spans; so are all rows without a doc_id.
+    Spans hold the bytes covered by a window of ``length`` bytes that also starts earlier.  Of rows with the same doc_id and
+    text one keeps its bytes, as with any other copies.
     """
-    docs = docs.drop("spans", "_places")
-    texts = keyed(docs).repartition(partitions(docs.sparkSession), "_key")
-    return texts.join(repeated_spans(docs, texts, Windows(length)), "_key", "left").select(*docs.columns, "spans")
+    docs = docs.drop("spans", "_places", "_row", "_hash", "_key")
+    rows = numbered(docs)
+    # a key that cannot be null adds no filter to one of the joins, so both read the same shuffle
+    texts = rows.drop("_hash").withColumn("_row", F.coalesce("_row", F.lit(0))).repartition(partitions(docs.sparkSession), "_row")
+    return texts.join(repeated_spans(rows, texts, Windows(length)), "_row", "left").select(*docs.columns, "spans")
 
 
 def kept_bytes(text: bytes, spans: list[dict] | None, characters: bool = False) -> tuple[bytes, int]:
