@@ -53,6 +53,27 @@ def test_licenses_are_found_in_any_place_and_case(table):
     assert sorted((r.doc_id, r.license, r.word) for r in found) == [(1, "Apache-2.0", 500), (2, "MIT", 0)]
 
 
+def test_versions_and_kinds_of_licenses_are_told_apart(table):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    texts = {
+        "All rights reserved.": {"All-Rights-Reserved"},
+        "licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "licensed under the GNU General Public License, version 1.": set(),
+        gnu.format("General") + ", either version 2 of the License": {"GPL-2.0"},
+        gnu.format("General") + ".": {"GPL"},
+        gnu.format("Lesser General") + ", either version 3 of the License": {"LGPL-3.0"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": {"AGPL-3.0"},
+        "Licensed under CC BY-NC 4.0. All rights reserved.": {"CC-BY-NC-4.0", "All-Rights-Reserved"},
+        "CC0 1.0 Universal": {"CC0-1.0"},
+    }
+    docs = table([(i, f"Some words before it. {text} And some after it.") for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in license_scan.find_licenses(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_shards_grow_into_the_new_one_only(table):
     rows = sharding.assign_shards(table([(i, "x") for i in range(4000)] + [(None, "y")], "doc_id long, slot string"), "doc_id", 8).toPandas()
     assert ((rows["shard"] == rows.grown_shard) | (rows.grown_shard == 8)).all()
