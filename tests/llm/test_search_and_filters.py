@@ -106,6 +106,20 @@ def test_texts_without_letters_have_no_language(table):
     assert {(r.lang_pred, r.score) for r in language_id.predict(docs, None).collect()} == {("und", 0.0)}
 
 
+def test_the_score_decides_which_languages_are_known(spark, table):
+    import corpus_pipeline
+
+    rng = random.Random(5)
+    words = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+    # made-up languages with an alphabet each, and a text that is half of one and half of the other
+    rows = [(i, words("abcde" if i % 2 else "vwxyz", 60), "one" if i % 2 else "two") for i in range(400)]
+    rows += [(900, " ".join(words(part, 21) + "  " for part in ("abcde", "vwxyz") * 4), None), (901, "12 !", None)]
+    docs = table(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(400))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()} == {*range(400), 900}
+
+
 def test_pipeline_keeps_clean_documents_only(spark, data_root):
     import corpus_pipeline
 

@@ -146,6 +146,17 @@ def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     return docs.mapInArrow(label, with_columns(docs, "lang_pred string, score double"))
 
 
+def least_score(labelled: DataFrame, network: ByteNetwork) -> float:
+    """The score below which a text is in no language that the network knows.
+
+    It lies halfway between an even guess and the least score of a ``labelled`` text (text, lang) whose language is told
+    right, as other clean texts can score a little less than that one.
+    """
+    least = predict(labelled.select("text", "lang"), network).where("lang = lang_pred").agg(F.min("score")).first()[0]
+    guess = 1 / len(network.languages)
+    return (guess + least) / 2 if least and len(network.languages) > 1 else 0.0
+
+
 def mean_probabilities(network: ByteNetwork, data: np.ndarray, offsets: np.ndarray, block: int = 1 << 16) -> np.ndarray:
     """Of each text, over its windows; computed in blocks of about ``block`` bytes that stay in the processor's cache."""
     sums, filled = np.zeros((len(offsets) - 1, len(network.languages))), np.zeros(len(offsets) - 1)
