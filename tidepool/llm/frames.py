@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.session import job_dir
@@ -78,5 +79,17 @@ def complete_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.
         yield pa.concat_tables(open_parts)
 
 
+def join_uneven(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``values``, which has each key once, when few keys may hold most of the rows.
+
+    Keys with over a thousandth of all rows, fewer than a thousand, are broadcast; only the others are shuffled.  Both
+    sides are read more than once, so they should be stored.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    frequent = stored(values.join(counts.where(F.col("_rows") > rows.count() / 1000).select(key), key), "frequent_keys")
+    rest = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(values, key)
+    return rows.join(F.broadcast(frequent), key).unionByName(rest)
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, nearest_neighbours, repeated_passages, sharding, token_files, url_filter
+from tidepool.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, nearest_neighbours, repeated_passages, sharding, simhash, token_files, url_filter
 from tidepool.llm.url_filter import Rule
 from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
@@ -89,3 +89,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     network = language_id.train(docs.where(~held_out))
     return language_id.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over shingles of three words differ in at most three bits."""
+    return simhash.near_copies(read_table(spark, data_dir, "documents"), width=3, radius=3)
