@@ -130,3 +130,13 @@ def test_pipeline_keeps_clean_documents_only(spark, data_root):
     first = {r.component_id for r in groups.collect()}
     assert kept.where("NOT decodes_to_text").count() == 0
     assert {r.doc_id for r in kept.select("doc_id").collect()} <= first and kept.count() > 0.8 * docs.count()
+
+
+def test_rows_that_share_an_id_are_kept_apart(spark, table):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    one, two = (" ".join(rng.choice("abcdefgh") * rng.randint(1, 6) for _ in range(80)) for _ in range(2))
+    rows = [(3, one), (7, one + " end"), (7, two), (7, two), (9, "short"), (None, one), (None, two)]
+    kept = corpus_pipeline.one_of_each_group(spark, table(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], rows[5], rows[6]]))
