@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidepool.operators import erasure
+from tidepool.operators import erasure, list_history
 from tidepool.plans import warehouse_jobs
 from tidepool.sources.releases import release_tables, released_tables
 from tidepool.sources.tables import Tables
@@ -47,3 +47,29 @@ def test_tables_switch_together(spark, tmp_path):
     release_tables(spark, {"a": rows(3)}, str(tmp_path))
     after = released_tables(spark, str(tmp_path))
     assert [t.count() for t in (before["a"], before["b"], after["a"], after["b"])] == [1, 2, 3, 2]
+
+
+def test_history_of_a_list(spark):
+    # made-up lists: by user, whether they were flagged by hand
+    lists = {"2026-01-01": {"a": False, "b": True}, "2026-01-03": {"a": False, "c": False}, "2026-01-04": {"a": True, "b": False, "c": False}, "2026-01-05": {}}
+    history = None
+    for day, listed in lists.items():
+        rows = spark.createDataFrame(list(listed.items()), "distinct_id string, manual boolean")
+        for _ in range(2):
+            history = list_history.update_history(history, rows, day)
+    found = sorted((r.distinct_id, r.manual, str(r.listed_from)[-2:], str(r.listed_until)[-2:]) for r in history.collect())
+    assert found == [("a", False, "01", "04"), ("a", True, "04", "05"), ("b", False, "04", "05"), ("b", True, "01", "03"), ("c", False, "03", "05")]
+    trend = list_history.listing_trend(history, "2026-01-06", 5).orderBy("date").collect()
+    assert [(r.date.day, r.manual, r.automated, r.on_list) for r in trend] == [(2, 0, 0, 2), (3, 0, 1, 2), (4, 0, 0, 3), (5, 0, 0, 0), (6, 0, 0, 0)]
+
+
+def test_a_later_block_list_keeps_first_listings_and_manual_flags(spark, small_dir, tmp_path):
+    users = Tables(spark, small_dir).installs
+    by_hand = users.orderBy("distinct_id").limit(2)
+    first = warehouse_jobs.update_block_list(spark, small_dir, str(tmp_path), "2026-01-01", by_hand, until="2025-10-01")
+    second = warehouse_jobs.update_block_list(spark, small_dir, str(tmp_path), "2026-02-01")
+    assert second.where("manual_flag = 1").count() == 2 and second.count() == second.select("distinct_id").distinct().count()
+    kept = second.join(first.select("distinct_id"), "distinct_id", "left_semi")
+    assert kept.count() > 2 and {str(r[0]) for r in kept.select("first_listed_at").distinct().collect()} == {"2026-01-01 00:00:00"}
+    new = second.join(first.select("distinct_id"), "distinct_id", "left_anti")
+    assert {str(r[0]) for r in new.select("first_listed_at").distinct().collect()} <= {"2026-02-01 00:00:00"}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import erasure
+from tidepool.operators import erasure, fraud, list_history
 from tidepool.plans.product_reports import AS_OF
 from tidepool.session import job_dir
 from tidepool.sources.releases import release_tables, released_tables
@@ -46,3 +46,37 @@ def erase_users(spark: SparkSession, data_dir: str, warehouse: str, as_of=AS_OF)
 def warehouse_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first erasure of a new warehouse: rows before, erased and left, and users who lost rows, per table."""
     return erase_users(spark, data_dir, job_dir(spark, "warehouse"))
+
+
+def update_block_list(spark: SparkSession, data_dir: str, warehouse: str, as_of=AS_OF, manual: DataFrame | None = None, until=None) -> DataFrame:
+    """Detect fraud and replace the stored block list, with the time each user was first listed.
+
+    ``manual`` are users flagged by hand (distinct_id and what is known of them); they stay on the list in all later runs.
+    With ``until``, only events before that date count.  Suspects, list and history below ``warehouse`` change together.
+    """
+    last, t = released_tables(spark, warehouse), Tables(spark, data_dir)
+    events = t.game_events if until is None else t.game_events.where(F.col("date") < F.lit(until).cast("date"))
+    card = stored_table(fraud.scorecard(fraud.run_detectors(events, t.installs, t.store_orders)), os.path.join(warehouse, "_staging", "suspects"))
+    known = ["distinct_id", "platform", "country", "install_date", "manual_flag"]
+    flagged = last["block_list"].where("manual_flag = 1").select(*known) if last else None
+    if manual is not None:
+        manual = manual.select(*known[:-1], F.lit(1).alias("manual_flag"))
+        flagged = flagged.unionByName(manual).dropDuplicates(["distinct_id"]) if last else manual
+    listed = fraud.block_list(card, t.installs, events)
+    listed = listed.withColumn("manual_flag", F.lit(0)) if flagged is None else fraud.merge_manual_flags(listed, flagged)
+    listed = stored_table(listed, os.path.join(warehouse, "_staging", "listed"))
+    history = list_history.update_history(last.get("block_list_history"), listed.select("distinct_id", (F.col("manual_flag") == 1).alias("manual")), as_of)
+    history = stored_table(history, os.path.join(warehouse, "_staging", "history"))
+    firsts = history.groupBy("distinct_id").agg(F.min("listed_from").cast("timestamp").alias("first_listed_at"))
+    tables = {"suspects": card, "block_list": listed.join(firsts, "distinct_id"), "block_list_history": history}
+    return release_tables(spark, tables, warehouse)["block_list"]
+
+
+def block_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspects that pass the platform and date policy, as stored by the first run of a new warehouse."""
+    return update_block_list(spark, data_dir, job_dir(spark, "warehouse")).select("distinct_id", "platform", "country", "install_date", "total_fraud_flags")
+
+
+def block_list_trend(spark: SparkSession, warehouse: str, as_of=AS_OF) -> DataFrame:
+    """Users newly listed by hand or by detectors on each of the last 90 days, from the stored history."""
+    return list_history.listing_trend(released_tables(spark, warehouse)["block_list_history"], as_of)
