@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import erasure, list_history
 from tidepool.plans import warehouse_jobs
 from tidepool.sources.releases import release_tables, released_tables
+from tidepool.sources.sinks import replace_table
 from tidepool.sources.tables import Tables
 
 
@@ -73,3 +74,24 @@ def test_a_later_block_list_keeps_first_listings_and_manual_flags(spark, small_d
     assert kept.count() > 2 and {str(r[0]) for r in kept.select("first_listed_at").distinct().collect()} == {"2026-01-01 00:00:00"}
     new = second.join(first.select("distinct_id"), "distinct_id", "left_anti")
     assert {str(r[0]) for r in new.select("first_listed_at").distinct().collect()} <= {"2026-02-01 00:00:00"}
+
+
+def test_periods_from_sketches_are_near_exact_counts(spark, small_dir, tmp_path):
+    events, path = Tables(spark, small_dir).game_events, str(tmp_path / "sketches")
+    warehouse_jobs.refresh_active_users(spark, events.where("date < '2025-12-01'"), path)
+    found = warehouse_jobs.refresh_active_users(spark, events.where("date >= '2025-11-20'"), path)
+    assert "game_events" not in found._jdf.queryExecution().toString()
+    events.where("date <= '2026-01-31'").createOrReplaceTempView("dated_events")
+    exact = spark.sql("""
+        WITH e AS (SELECT distinct_id, date, explode(array(if(mp_os IN ('Apple', 'Android'), mp_os, 'other'), 'all')) AS platform FROM dated_events),
+        p AS (SELECT *, explode(map('day', date, 'week', date_sub(date, dayofweek(date) - 1), 'month', cast(trunc(date, 'month') AS date))) AS (period, start) FROM e)
+        SELECT period, start, platform, count(DISTINCT distinct_id) AS n FROM p GROUP BY ALL""")
+    exact, found = ({tuple(r)[:3]: r[3] for r in df.collect()} for df in (exact, found))
+    assert exact.keys() == found.keys()
+    assert all(abs(found[k] - n) <= (0.05 * n if n >= 100 else 5) for k, n in exact.items())
+
+
+def test_a_dated_table_has_a_file_a_date(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "date_add(date'2026-01-01', cast(id % 20 AS int)) AS date")
+    replace_table(rows, str(tmp_path), ["date"])
+    assert len(list(tmp_path.glob("snapshot=*/date=*/*.parquet"))) == 20

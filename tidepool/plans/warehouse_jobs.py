@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import erasure, fraud, list_history
+from tidepool.operators import erasure, fraud, list_history, user_sketches
 from tidepool.plans.product_reports import AS_OF
 from tidepool.session import job_dir
 from tidepool.sources.releases import release_tables, released_tables
-from tidepool.sources.sinks import stored_table
+from tidepool.sources.sinks import refresh_partitions, stored_table
 from tidepool.sources.tables import Tables
 
 
@@ -80,3 +80,17 @@ def block_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_list_trend(spark: SparkSession, warehouse: str, as_of=AS_OF) -> DataFrame:
     """Users newly listed by hand or by detectors on each of the last 90 days, from the stored history."""
     return list_history.listing_trend(released_tables(spark, warehouse)["block_list_history"], as_of)
+
+
+def refresh_active_users(spark: SparkSession, events: DataFrame, path: str, until="2026-01-31") -> DataFrame:
+    """Store a sketch of the users of each day and platform in ``events`` and report all stored periods from the sketches.
+
+    Only the dates that ``events`` has are replaced, so a daily run passes the days that can still change.
+    """
+    refresh_partitions(user_sketches.daily_sketches(events, until), path)
+    return user_sketches.active_users(spark.read.parquet(path))
+
+
+def active_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users per platform, estimated from stored daily sketches."""
+    return refresh_active_users(spark, Tables(spark, data_dir).game_events, os.path.join(job_dir(spark, "active_users"), "sketches"))

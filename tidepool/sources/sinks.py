@@ -39,9 +39,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def gathered(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """``df`` with the rows of each partition value in one task, so it gets one file; adaptive execution splits large ones."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Create the table when absent and append rows."""
-    w = df.write.mode("append")
+    w = gathered(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -73,7 +78,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     failure leaves the previous snapshot in place.
     """
     target = os.path.join(path, _snapshot_name())
-    w = df.write.mode("errorifexists")
+    w = gathered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
@@ -112,7 +117,7 @@ def reload_date_range(
 def refresh_partitions(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Replace exactly the date partitions present in ``df`` (dynamic partition overwrite)."""
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    gathered(df, [date_col]).write.mode("overwrite").partitionBy(date_col).parquet(path)
 
 
 def evolve_schema(df: DataFrame, schema_like: DataFrame) -> DataFrame:
