@@ -1,8 +1,11 @@
 """Physical plans: filters reach the scan, no cartesian products, no row-at-a-time Python UDFs."""
 
+import re
+
 import pytest
 
-from tidepool.plans import cohort_reports, fraud_jobs, product_reports
+from tidepool.operators import fraud
+from tidepool.plans import business_reports, cohort_reports, fraud_jobs, product_reports
 
 
 def plan_text(df) -> str:
@@ -33,3 +36,22 @@ def test_no_cartesian_or_python_rows(spark, small_dir, job):
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
+
+
+@pytest.mark.parametrize("name", fraud.DETECTORS)
+def test_the_log_is_summed_up_per_user_before_it_meets_installs(spark, small_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a table of installs too large to broadcast
+    try:
+        lines = getattr(fraud_jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    depth = [re.search(r"[A-Z]", line).start() for line in lines]
+    installs = next(i for i, line in enumerate(lines) if "Relation" in line and "install_time" in line)
+    join = max(i for i in range(installs) if "Join" in lines[i] and depth[i] < depth[installs])
+    log_side = "\n".join(lines[join + 1 : installs])
+    assert re.search(r"Aggregate \[distinct_id#\d+(, _groupingexpression#\d+L?)*\]", log_side), "\n".join(lines)
+
+
+def test_overlapping_periods_read_the_log_once(spark, small_dir):
+    text = plan_text(business_reports.liveops_performance(spark, small_dir))
+    assert len([line for line in text.splitlines() if "FileScan" in line and "res_timestamp" in line]) == 1

@@ -33,6 +33,8 @@ from tidepool.functions.columns import (
 from tidepool.functions.sequence import add_neighbours
 from tidepool.operators.relational import event_order, with_fingerprint
 from tidepool.operators.rollups import chapter_daily
+from tidepool.session import job_dir
+from tidepool.sources.sinks import stored_table
 
 SINCE = "2025-03-01"
 STORE_SINCE = "2025-05-15"
@@ -101,55 +103,60 @@ DETECTOR_COLUMNS = (
 
 
 class CleanEvents:
-    """Marks an event DataFrame that is already de-duplicated and limited to the population."""
+    """Marks an event DataFrame that is already de-duplicated."""
 
     def __init__(self, df: DataFrame):
         self.df = df
 
 
 def shared_events(events: DataFrame, users: DataFrame) -> CleanEvents:
-    """De-duplicate and limit the event log to the population once for all detectors.
-
-    The projection is checkpointed to the shared folder, which cuts the
-    lineage: every detector then scans this table instead of shuffling the
-    raw log again.
-    """
-    from tidepool.session import shared_dir
-
-    shared_dir(events.sparkSession)
-    ev = events.join(users.select("distinct_id"), "distinct_id", "left_semi")
-    base = clean_events(ev, list(DETECTOR_COLUMNS))
-    return CleanEvents(base.checkpoint(eager=True))
+    """De-duplicate the event log once for all detectors and store what they read; each then scans only its columns."""
+    return CleanEvents(stored_table(clean_events(events, list(DETECTOR_COLUMNS)), job_dir(events.sparkSession, "detector_events")))
 
 
 def _raw(events) -> DataFrame:
     return events.df if isinstance(events, CleanEvents) else events
 
 
-def _population_events(events, users: DataFrame, cols: Sequence[str], since=SINCE, names=None) -> DataFrame:
+def _events(events, cols: Sequence[str], since=SINCE, names=None) -> DataFrame:
+    """Distinct rows of the log.  They are not limited to installed users: see ``_installed``."""
     ev = _raw(events)
     if since is not None:
         ev = ev.filter(F.col("date") >= lit_date(since))
     if names is not None:
         ev = ev.filter(F.col("mp_event_name").isin(list(names)))
     keep = list(dict.fromkeys(["distinct_id", "res_timestamp", "mp_event_name", *cols]))
-    ev = ev.join(users.select("distinct_id"), "distinct_id", "left_semi")
-    if isinstance(events, CleanEvents):
-        return ev.select(*keep)
-    return clean_events(ev, keep)
+    return ev.select(*keep) if isinstance(events, CleanEvents) else clean_events(ev, keep)
+
+
+def _installed(found: DataFrame, users: DataFrame) -> DataFrame:
+    """Flagged users who installed the game.
+
+    Detectors sum up the log per user first, so a user with very many events reaches this join as one row.
+    """
+    return found.join(users.select("distinct_id"), "distinct_id", "left_semi")
 
 
 def fast_progression(events: DataFrame, users: DataFrame, chapter: int = 20, hours: int = 24, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "chapter"], since, [NEW_CHAPTER, PURCHASE])
-    ev = ev.join(users.select("distinct_id", "install_date"), "distinct_id")
-    start = F.unix_millis(F.col("install_date").cast("timestamp")).cast("double")
-    end = start + F.lit(hours * 3_600_000.0)
-    qual = (F.col("mp_event_name") == NEW_CHAPTER) & (whole("chapter") >= chapter) & (F.col("res_timestamp") <= end)
-    bought = (F.col("mp_event_name") == PURCHASE) & F.col("res_timestamp").between(start, end)
-    g = ev.groupBy("distinct_id", "install_date").agg(
+    """Users who reach a chapter within whole hours of their install date's midnight and buy nothing in that time.
+
+    The log is summed up by user and hour before it meets the install dates.  An hour ends with its last instant, and a row
+    on the hour has a sum of its own, as the time begins and ends with one.
+    """
+    ev = _events(events, ["date", "chapter"], since, [NEW_CHAPTER, PURCHASE])
+    hour = F.ceil(F.col("res_timestamp") / 3_600_000.0)
+    qual = (F.col("mp_event_name") == NEW_CHAPTER) & (whole("chapter") >= chapter)
+    by_hour = ev.groupBy("distinct_id", hour.alias("_hour"), (F.col("res_timestamp") == hour * 3_600_000.0).alias("_sharp")).agg(
         F.max(F.when(qual, whole("chapter"))).alias("max_chapter"),
         F.min(F.when(qual, F.col("res_timestamp"))).alias("_t"),
-        F.max(bought).alias("_bought"),
+        F.max(F.col("mp_event_name") == PURCHASE).alias("_bought"),
+    )
+    start = F.unix_millis(F.col("install_date").cast("timestamp")) / 3_600_000
+    met = by_hour.join(users.select("distinct_id", "install_date"), "distinct_id").filter(F.col("_hour") <= start + hours)
+    g = met.groupBy("distinct_id", "install_date").agg(
+        F.max("max_chapter").alias("max_chapter"),
+        F.min("_t").alias("_t"),
+        F.max(F.col("_bought") & ((F.col("_hour") > start) | ((F.col("_hour") == start) & F.col("_sharp")))).alias("_bought"),
     )
     g = g.filter(F.col("_t").isNotNull() & ~F.col("_bought"))
     t = event_time("_t")
@@ -163,7 +170,7 @@ def fast_progression(events: DataFrame, users: DataFrame, chapter: int = 20, hou
 
 
 def excessive_harvests(events: DataFrame, users: DataFrame, min_excess: int = 22, min_days: int = 2, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "is_turbo_tip_jar"], since, [HARVEST, NEW_CHAPTER])
+    ev = _events(events, ["date", "is_turbo_tip_jar"], since, [HARVEST, NEW_CHAPTER])
     day = F.to_date(event_time("res_timestamp"))
     harvest = (F.col("mp_event_name") == HARVEST) & (F.coalesce("is_turbo_tip_jar", F.lit(0)) != 1)
     d = ev.groupBy("distinct_id", day.alias("day")).agg(
@@ -175,23 +182,23 @@ def excessive_harvests(events: DataFrame, users: DataFrame, min_excess: int = 22
         F.max("excess").cast("long").alias("max_excess"),
         F.count(F.lit(1)).alias("qualifying_days"),
     )
-    return g.filter(F.col("qualifying_days") > min_days)
+    return _installed(g.filter(F.col("qualifying_days") > min_days), users)
 
 
-def _penny_events(events: DataFrame, users: DataFrame, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "price_original"], since, [PURCHASE])
+def _penny_events(events: DataFrame, since=SINCE) -> DataFrame:
+    ev = _events(events, ["date", "price_original"], since, [PURCHASE])
     return ev.filter(F.col("price_original") == TEST_PRICE)
 
 
 def suspicious_price(events: DataFrame, users: DataFrame, since=SINCE) -> DataFrame:
-    return _penny_events(events, users, since).groupBy("distinct_id").agg(F.count(F.lit(1)).alias("penny_count"))
+    return _installed(_penny_events(events, since).groupBy("distinct_id").agg(F.count(F.lit(1)).alias("penny_count")), users)
 
 
 def penny_purchases(events: DataFrame, users: DataFrame, min_count: int = 2, since=SINCE) -> DataFrame:
-    g = _penny_events(events, users, since).groupBy("distinct_id").agg(
+    g = _penny_events(events, since).groupBy("distinct_id").agg(
         F.count(F.lit(1)).alias("penny_count"), F.max("res_timestamp").alias("_t")
     )
-    return g.filter(F.col("penny_count") >= min_count).select("distinct_id", "penny_count", event_time("_t").alias("last_time"))
+    return _installed(g.filter(F.col("penny_count") >= min_count).select("distinct_id", "penny_count", event_time("_t").alias("last_time")), users)
 
 
 def _second_text(col: str):
@@ -199,7 +206,7 @@ def _second_text(col: str):
 
 
 def rapid_purchases(events: DataFrame, users: DataFrame, lo_s: int = 1, hi_s: int = 7, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "mp_os"], since, [PURCHASE]).filter(F.col("mp_os") == "Apple")
+    ev = _events(events, ["date", "mp_os"], since, [PURCHASE]).filter(F.col("mp_os") == "Apple")
     ev = with_fingerprint(ev)
     n = add_neighbours(ev, ["distinct_id"], [F.col("res_timestamp"), F.col("_fp")], ["res_timestamp"], back=0, ahead=1)
     gap = F.floor((F.col("next1_res_timestamp") - F.col("res_timestamp")) / 1000.0).cast("long")
@@ -212,13 +219,13 @@ def rapid_purchases(events: DataFrame, users: DataFrame, lo_s: int = 1, hi_s: in
         F.max("gap").alias("max_gap"),
         F.array_union(F.collect_set(_second_text("res_timestamp")), F.collect_set(_second_text("_next"))).alias("_times"),
     )
-    return g.select(
+    return _installed(g.select(
         "distinct_id", "rapid_pairs", "min_gap", "max_gap", F.array_join(F.array_sort(F.array_distinct("_times")), ", ").alias("purchase_times")
-    )
+    ), users)
 
 
 def purchase_flow_anomaly(events: DataFrame, users: DataFrame, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "counter_per_session_game_side"], since, [PURCHASE_CLICK, PURCHASE])
+    ev = _events(events, ["date", "counter_per_session_game_side"], since, [PURCHASE_CLICK, PURCHASE])
     ev = with_fingerprint(ev)
     n = add_neighbours(ev, ["distinct_id"], event_order(ev), ["mp_event_name", "res_timestamp"], back=0, ahead=1)
     bad = (
@@ -227,11 +234,11 @@ def purchase_flow_anomaly(events: DataFrame, users: DataFrame, since=SINCE) -> D
         & (F.col("next1_res_timestamp") != F.col("res_timestamp"))
     )
     g = n.filter(bad).groupBy("distinct_id").agg(F.count(F.lit(1)).alias("violations"), F.min("res_timestamp").alias("_t"))
-    return g.select("distinct_id", "violations", event_time("_t").alias("first_violation_time"))
+    return _installed(g.select("distinct_id", "violations", event_time("_t").alias("first_violation_time")), users)
 
 
 def high_balance(events: DataFrame, users: DataFrame, credits: float = 245_000, metapoints: float = 850_000, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "credit_balance", "metapoint_balance"], since)
+    ev = _events(events, ["date", "credit_balance", "metapoint_balance"], since)
     hi = ev.filter((F.col("credit_balance") > credits) | (F.col("metapoint_balance") > metapoints))
     g = hi.groupBy("distinct_id").agg(
         F.count(F.lit(1)).alias("high_events"),
@@ -239,25 +246,25 @@ def high_balance(events: DataFrame, users: DataFrame, credits: float = 245_000,
         F.max("credit_balance").alias("peak_credits"),
         F.max("metapoint_balance").alias("peak_metapoints"),
     )
-    return g.select("distinct_id", "high_events", event_time("_t").alias("first_time"), "peak_credits", "peak_metapoints")
+    return _installed(g.select("distinct_id", "high_events", event_time("_t").alias("first_time"), "peak_credits", "peak_metapoints"), users)
 
 
 def negative_balance(events: DataFrame, users: DataFrame, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "credit_balance", "metapoint_balance"], since)
+    ev = _events(events, ["date", "credit_balance", "metapoint_balance"], since)
     neg = ev.filter((F.col("credit_balance") < 0) | (F.col("metapoint_balance") < 0))
     g = neg.groupBy("distinct_id").agg(
         F.count(F.lit(1)).alias("negative_events"),
         F.min("res_timestamp").alias("_t"),
         F.min(F.least("credit_balance", "metapoint_balance")).alias("lowest_value"),
     )
-    return g.select("distinct_id", "negative_events", event_time("_t").alias("first_time"), "lowest_value")
+    return _installed(g.select("distinct_id", "negative_events", event_time("_t").alias("first_time"), "lowest_value"), users)
 
 
 def unexplained_balance_jump(
     events: DataFrame, users: DataFrame, credit_jump: float = 40_000, meta_jump: float = 100_000, since=SINCE
 ) -> DataFrame:
-    ev = _population_events(
-        events, users, ["date", "counter_per_session_game_side", "credit_balance", "metapoint_balance"], since
+    ev = _events(
+        events, ["date", "counter_per_session_game_side", "credit_balance", "metapoint_balance"], since
     )
     ev = with_fingerprint(ev)
     order = event_order(ev)
@@ -272,9 +279,9 @@ def unexplained_balance_jump(
     up_m = F.col("metapoint_balance") - F.coalesce("prev1_metapoint_balance", F.lit(0.0))
     jump = has_prev & ((up_c > credit_jump) | (up_m > meta_jump)) & ~F.col("_rewarded")
     j = prev.filter(jump).select("distinct_id", up_c.alias("_c"), up_m.alias("_m"))
-    return j.groupBy("distinct_id").agg(
+    return _installed(j.groupBy("distinct_id").agg(
         F.count(F.lit(1)).alias("jumps"), F.max("_c").alias("max_credit_jump"), F.max("_m").alias("max_meta_jump")
-    )
+    ), users)
 
 
 def consent_abandonment(events: DataFrame, users: DataFrame, since=SINCE, excluded: Sequence[str] = EXCLUDED_COUNTRIES) -> DataFrame:
@@ -283,15 +290,15 @@ def consent_abandonment(events: DataFrame, users: DataFrame, since=SINCE, exclud
         & F.col("mp_country_code").isNotNull()
         & ~F.col("mp_country_code").isin(list(excluded))
         & F.col("mp_event_name").isin(PRIVACY_IMPRESSION, PRIVACY_AGREE)
-    ).join(users.select("distinct_id"), "distinct_id", "left_semi")
+    )
     g = ev.groupBy("distinct_id").agg(
         F.max(F.col("mp_event_name") == PRIVACY_IMPRESSION).alias("_saw"), F.max(F.col("mp_event_name") == PRIVACY_AGREE).alias("_ok")
     )
-    return g.filter(F.col("_saw") & ~F.col("_ok")).select("distinct_id", F.lit(1).cast("long").alias("abandonment"))
+    return _installed(g.filter(F.col("_saw") & ~F.col("_ok")).select("distinct_id", F.lit(1).cast("long").alias("abandonment")), users)
 
 
 def cheap_progression(events: DataFrame, users: DataFrame, min_chapters: int = 5, max_cost: float = 500, since=SINCE) -> DataFrame:
-    ev = _population_events(events, users, ["date", "delta_credits"], since, [NEW_CHAPTER, GENERATION])
+    ev = _events(events, ["date", "delta_credits"], since, [NEW_CHAPTER, GENERATION])
     gen = F.col("mp_event_name") == GENERATION
     d = ev.groupBy("distinct_id", "date").agg(
         F.count(F.when(F.col("mp_event_name") == NEW_CHAPTER, True)).alias("chapters"),
@@ -300,7 +307,7 @@ def cheap_progression(events: DataFrame, users: DataFrame, min_chapters: int = 5
     )
     per = F.col("spent") / F.col("chapters")
     q = d.filter((F.col("chapters") > min_chapters) & (F.col("_gens") > 0) & (per <= max_cost))
-    return q.groupBy("distinct_id").agg(F.count(F.lit(1)).alias("cheap_days"), F.min(per).alias("min_credits_per_chapter"))
+    return _installed(q.groupBy("distinct_id").agg(F.count(F.lit(1)).alias("cheap_days"), F.min(per).alias("min_credits_per_chapter")), users)
 
 
 def refund_abuse(
@@ -314,7 +321,6 @@ def refund_abuse(
             & (F.col("date") >= lit_date(since))
             & F.col("google_order_number").isNotNull()
         )
-        .join(users.select("distinct_id"), "distinct_id", "left_semi")
         .select("distinct_id", F.col("google_order_number").alias("order_number"))
         .distinct()
     )
@@ -328,16 +334,16 @@ def refund_abuse(
         F.count(F.lit(1)).alias("orders"), F.count("_r").alias("refunded_orders")
     )
     share = F.col("refunded_orders") / F.col("orders")
-    return g.filter((F.col("orders") > min_orders) & (share > min_share)).select(
+    return _installed(g.filter((F.col("orders") > min_orders) & (share > min_share)).select(
         "distinct_id", "orders", "refunded_orders", share.alias("refund_share")
-    )
+    ), users)
 
 
 def high_tutorial_balance(events: DataFrame, users: DataFrame, first_over: float = 4990, last_over: float = 4950) -> DataFrame:
     if isinstance(events, CleanEvents):
         daily = chapter_daily(events.df, dedupe=False)
     else:
-        daily = chapter_daily(events.join(users.select("distinct_id"), "distinct_id", "left_semi"))
+        daily = chapter_daily(events)
     cand = daily.filter(
         F.col("chapter").between(1, 3)
         & ((F.col("first_credit_balance") > first_over) | (F.col("last_credit_balance") > last_over))
@@ -347,14 +353,14 @@ def high_tutorial_balance(events: DataFrame, users: DataFrame, first_over: float
         F.max("first_credit_balance").alias("max_first_balance"),
         F.sum("revenue").alias("_rev"),
     )
-    return g.filter(F.col("_rev") == 0).select("distinct_id", "candidate_rows", "max_first_balance")
+    return _installed(g.filter(F.col("_rev") == 0).select("distinct_id", "candidate_rows", "max_first_balance"), users)
 
 
 def early_repeat_purchases(events: DataFrame, users: DataFrame, since=SINCE, min_count: int = 1) -> DataFrame:
     recent = users.filter(F.col("install_date") >= lit_date(since))
-    ev = _population_events(events, recent, ["date", "chapter"], None, [PURCHASE])
+    ev = _events(events, ["date", "chapter"], None, [PURCHASE])
     g = ev.filter(whole("chapter") == 1).groupBy("distinct_id").agg(F.count(F.lit(1)).alias("chapter1_purchases"))
-    return g.filter(F.col("chapter1_purchases") > min_count)
+    return _installed(g.filter(F.col("chapter1_purchases") > min_count), recent)
 
 
 def transaction_key(events: DataFrame) -> DataFrame:
@@ -379,7 +385,7 @@ def duplicate_transactions(events: DataFrame, users: DataFrame, since=STORE_SINC
         & ~F.col("mp_country_code").isin(list(excluded))
         & F.col("currency").isNotNull()
         & (F.col("currency") != "UAH")
-    ).join(users.select("distinct_id"), "distinct_id", "left_semi")
+    )
     ev = transaction_key(ev).filter(F.col("_tid").isNotNull())
     per_id = ev.groupBy("distinct_id", "_tid", "_platform").agg(
         F.count_distinct("res_timestamp").alias("uses"), F.min("res_timestamp").alias("_t0"), F.max("res_timestamp").alias("_t1")
@@ -392,9 +398,9 @@ def duplicate_transactions(events: DataFrame, users: DataFrame, since=STORE_SINC
         F.max("_t1").alias("_t1"),
         F.array_join(F.array_sort(F.collect_set("_platform")), ", ").alias("platforms"),
     )
-    return g.select(
+    return _installed(g.select(
         "distinct_id", "duplicate_ids", "max_reuse", event_time("_t0").alias("earliest_time"), event_time("_t1").alias("latest_time"), "platforms"
-    )
+    ), users)
 
 
 def run_detectors(events: DataFrame, users: DataFrame, store: DataFrame, share: bool = True) -> dict[str, DataFrame]:
@@ -471,8 +477,7 @@ def block_list(card: DataFrame, users: DataFrame, events: DataFrame, cutoffs: di
     """
     suspects = card.join(users.select("distinct_id", "platform", "install_date"), "distinct_id")
     suspects = suspects.filter(F.col("platform").isin(list(cutoffs)))
-    ev = events.join(suspects.select("distinct_id"), "distinct_id", "left_semi")
-    s = suspects.join(first_country(ev), "distinct_id", "left").join(last_paid(ev), "distinct_id", "left")
+    s = suspects.join(first_country(events), "distinct_id", "left").join(last_paid(events), "distinct_id", "left")
     cutoff = F.when(F.col("platform") == "Apple", lit_date(cutoffs["Apple"])).otherwise(lit_date(cutoffs["Android"]))
     recent = (F.col("install_date") >= cutoff) | F.coalesce(F.col("last_paid") >= cutoff, F.lit(False))
     tx = (F.col("f14") == 1) | (F.col("f15") == 1)
