@@ -13,16 +13,15 @@ so the event log is shuffled once, by user, with map-side partial sums.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import (
-    AD_REVENUE,
     HORIZONS,
-    PURCHASE,
-    clean_events,
+    as_date,
     lit_date,
     ne_safe,
     not_test_price,
@@ -30,6 +29,7 @@ from tidepool.functions.columns import (
     ratio,
     week_start_sunday,
 )
+from tidepool.operators import periods
 
 GROUP = ("install_date", "platform", "country", "mediasource", "campaign_name")
 MEASURES = ("installs", "cost", "revenue", "payers", "retained", "retained_payers")
@@ -50,17 +50,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     )
 
 
-def paid_amount(events: DataFrame) -> Column:
-    """USD price of a real purchase: not a one-cent test and not paid in UAH."""
-    return F.when(
-        (F.col("mp_event_name") == PURCHASE) & not_test_price() & ne_safe("currency", "UAH"), F.col("price_usd")
-    )
-
-
-def ad_amount() -> Column:
-    return F.when(F.col("mp_event_name") == AD_REVENUE, F.col("revenue"))
-
-
 def cohort_users(installs: DataFrame, as_of) -> DataFrame:
     return installs.filter(F.col("install_date") < lit_date(as_of)).select("distinct_id", *GROUP)
 
@@ -78,23 +67,11 @@ def spend_by_group(spend: DataFrame, as_of=None) -> DataFrame:
 
 
 def user_days(users: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per (user, day k >= 0 after install): amounts and a paid flag."""
-    ev = clean_events(
-        events, ["distinct_id", "date", "mp_event_name", "price_usd", "price_original", "currency", "revenue"]
-    )
-    ev = ev.select(
-        "distinct_id",
-        "date",
-        paid_amount(ev).alias("paid"),
-        ad_amount().alias("ad"),
-        ((F.col("mp_event_name") == PURCHASE) & not_test_price() & ne_safe("currency", "UAH") & F.col("price_usd").isNotNull()).alias("is_paid"),
-    )
-    joined = ev.join(users.select("distinct_id", "install_date"), "distinct_id")
-    joined = joined.withColumn("k", F.datediff("date", "install_date")).filter(F.col("k") >= 0)
-    return joined.groupBy("distinct_id", "k").agg(
-        F.sum(F.coalesce("paid", F.lit(0.0)) + F.coalesce("ad", F.lit(0.0))).alias("amount"),
-        F.max("is_paid").alias("paid_day"),
-    )
+    """One row per (user, day k >= 0 after install): amounts and a paid flag.  The log is summed up by day first."""
+    counts = not_test_price() & ne_safe("currency", "UAH") & F.col("price_usd").isNotNull()
+    days = periods.user_days(events, counts).join(users.select("distinct_id", "install_date"), "distinct_id")
+    days = days.withColumn("k", F.datediff("date", "install_date")).filter(F.col("k") >= 0)
+    return days.select("distinct_id", "k", (F.col("purchase_revenue") + F.col("ad_revenue")).alias("amount"), F.col("paid").alias("paid_day"))
 
 
 def group_days(users: DataFrame, days: DataFrame) -> DataFrame:
@@ -161,11 +138,6 @@ def publish_cube(cube: DataFrame) -> DataFrame:
     return cube.select(*CUBE_COLUMNS)
 
 
-def write_cube(cube: DataFrame, path: str) -> None:
-    """Store the cube partitioned by install date (dynamic partition overwrite)."""
-    publish_cube(cube).repartition("install_date").write.mode("overwrite").partitionBy("install_date").parquet(path)
-
-
 # ---------------------------------------------------------------- reports ---
 
 
@@ -412,3 +384,49 @@ def facet_values(installs: DataFrame, min_default_users: int = 10_000) -> DataFr
         )
     )
     return versions.unionByName(sources)
+
+
+def cohort_trends(cube: DataFrame, as_of) -> DataFrame:
+    """Payer conversion, retention and payer retention per week of install and horizon.
+
+    A percentage is NULL while the week's youngest cohort is younger than the horizon; the counts are always there.
+    """
+    counts = ("installs", "payers", "retained", "retained_payers", "lifetime_payers")
+    g = cube.groupBy(week_start_sunday("install_date").alias("week_start"), "horizon").agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts], F.datediff(lit_date(as_of), F.max("install_date")).alias("diff_from_today")
+    )
+    shares = {"payer_pct": ("payers", "installs"), "retention_pct": ("retained", "installs"), "payer_retention_pct": ("retained_payers", "lifetime_payers")}
+    old_enough = F.col("diff_from_today") >= F.col("horizon")
+    return g.select("*", *[F.when(old_enough, pct(F.col(part), F.col(whole))).alias(name) for name, (part, whole) in shares.items()])
+
+
+def review_periods(as_of, weeks: int, month: str) -> dict[str, tuple[dt.date, dt.date]]:
+    """First and last date of the last full month, of the last ``weeks`` weeks from a Sunday on, and of a month like 2025-09."""
+    today = as_date(as_of)
+    sunday = today - dt.timedelta(days=(today.weekday() + 1) % 7)
+    before = lambda first: first - dt.timedelta(days=1)
+    last = before(today.replace(day=1))
+    named = as_date(f"{month}-01")
+    return {
+        "last_month": (last.replace(day=1), last),
+        "last_weeks": (sunday - dt.timedelta(weeks=weeks), before(today)),
+        "named_month": (named, before((named + dt.timedelta(days=31)).replace(day=1))),
+    }
+
+
+def period_review(cube: DataFrame, periods_of_review: dict[str, tuple[dt.date, dt.date]], horizon: int = 7) -> DataFrame:
+    """ROAS and retention per period and media source; periods may overlap, and each counts its dates in full.
+
+    ``cube`` needs the horizon only.  Young cohorts count with what they have reached.
+    """
+    inside = [F.when(F.col("install_date").between(lit_date(first), lit_date(last)), F.lit(name)) for name, (first, last) in periods_of_review.items()]
+    rows = cube.where(F.col("horizon") == horizon).withColumn("period", F.explode(F.array_compact(F.array(*inside))))
+    g = rows.groupBy("period", "mediasource").agg(
+        F.sum("installs").cast("long").alias("installs"), *[F.sum(c).alias(c) for c in ("cost", "revenue", "lifetime_revenue", "retained")]
+    )
+    return g.select(
+        "period", "mediasource", "installs", "cost",
+        ratio(F.col("revenue"), F.col("cost")).alias(f"roas_d{horizon}"),
+        ratio(F.col("lifetime_revenue"), F.col("cost")).alias("roas_lifetime"),
+        pct(F.col("retained"), F.col("installs")).alias(f"retention_d{horizon}_pct"),
+    )

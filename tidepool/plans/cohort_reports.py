@@ -21,12 +21,6 @@ def cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.publish_cube(_cube(spark, data_dir))
 
 
-def cohort_cube_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Build the cube and store it partitioned by install date; returns the stored table."""
-    cohorts.write_cube(_cube(spark, data_dir), out_path)
-    return spark.read.parquet(out_path)
-
-
 def ua_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition report per media source: installs, cost, CPI, ROAS, payer %, retention % and CPA at days 1, 7, 30."""
     return cohorts.ua_report(_cube(spark, data_dir, horizons=(0, 1, 7, 30)))
@@ -107,3 +101,13 @@ def weekly_roas_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     cube = _cube(spark, data_dir)
     series = cohorts.cohort_series(cube, AS_OF)
     return series.filter(F.col("horizon").isin(-1, 0, 7, 30))
+
+
+def cohort_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly payer conversion, retention and payer retention per horizon."""
+    return cohorts.cohort_trends(_cube(spark, data_dir), AS_OF)
+
+
+def acquisition_period_review(spark: SparkSession, data_dir: str, weeks: int = 10, month: str = "2025-09") -> DataFrame:
+    """ROAS and retention per media source over the last full month, the last weeks and a named month."""
+    return cohorts.period_review(_cube(spark, data_dir, horizons=(7,)), cohorts.review_periods(AS_OF, weeks, month))
