@@ -16,6 +16,7 @@ PLAIN = {
     "ad_revenue_load": monitoring_jobs.ad_revenue_load,
     "affected_user_alert_job": monitoring_jobs.affected_user_alerts,
     "cohort_cube": cohort_reports.cohort_cube,
+    "event_daily_summary": product_reports.event_daily_summary,
     "event_export_ingest": monitoring_jobs.event_export_ingest,
     "ftue_funnel_report": product_reports.ftue_funnel_report,
     "ledger_backfill": audit_jobs.ledger_backfill,
@@ -103,3 +104,28 @@ def test_event_contracts_tell_valid_from_invalid_values(spark):
 def test_stored_alert_sheet_and_event_contracts_run_on_tables(spark, small_dir):
     assert stored_jobs.sql_alert_rules(spark, small_dir).where("decision = 'failed'").count() > 0
     assert stored_jobs.event_contract_check(spark, small_dir).count() == 17
+
+
+@pytest.mark.parametrize("find", [monitoring_jobs.spike_alerts, monitoring_jobs.trailing_count_alerts, monitoring_jobs.affected_user_alerts])
+def test_a_second_alert_run_sends_nothing_again(spark, data_root, tmp_path, find):
+    data_dir = f"{data_root}/sf0.01"
+    first = monitoring_jobs.run_alert_job(spark, data_dir, find, str(tmp_path))
+    again = monitoring_jobs.run_alert_job(spark, data_dir, find, str(tmp_path))
+    assert again.count() == 0 and spark.read.parquet(str(tmp_path / "alert_outbox")).count() == first.count()
+
+
+def test_a_restatement_touches_only_its_dates(spark, small_dir, tmp_path):
+    table = str(tmp_path)
+    loaded = monitoring_jobs.ad_revenue_load_job(spark, small_dir, table)
+    counts = spark.read.parquet(f"{table}/loads").first()
+    report = spark.read.parquet(f"{small_dir}/ad_impressions.parquet")
+    assert counts.kept == loaded.count() and counts.kept + counts.dropped == report.count() and counts.dropped > 0
+    folders = {str(f) for f in tmp_path.glob("data/*/date=*")}
+    before = loaded.count()
+    one, two = (monitoring_jobs.ad_revenue_restatement_job(spark, small_dir, table, "2026-01-25", "2026-01-31") for _ in range(2))
+    logged = sorted(map(tuple, spark.read.parquet(f"{table}/restatements").select("rows_deleted", "rows_inserted").collect()), reverse=True)
+    (deleted, inserted), second = logged
+    assert second == (inserted, inserted) and one.count() == two.count() == before - deleted + inserted
+    assert folders <= {str(f) for f in tmp_path.glob("data/*/date=*")}
+    inside = "date BETWEEN '2026-01-25' AND '2026-01-31'"
+    assert two.where(f"NOT {inside}").exceptAll(loaded.where(f"NOT {inside}")).count() == 0

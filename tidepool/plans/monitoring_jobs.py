@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tidepool.functions.columns import lit_date
 from tidepool.operators import monitoring
 from tidepool.sources import events as event_sources
 from tidepool.sources import reports
-from tidepool.sources.sinks import append_table, read_snapshot, reload_date_range, replace_table
+from tidepool.sources.releases import read_dates, replace_dates
+from tidepool.sources.sinks import append_table, path_exists, read_snapshot, replace_table, stored_table
 from tidepool.sources.tables import Tables, read_table
 
 AS_OF = "2026-02-01"
@@ -24,35 +26,40 @@ def minute_counts(spark: SparkSession, data_dir: str, start="2026-01-31T00:00:00
     return monitoring.minute_counts(Tables(spark, data_dir).game_events, start, end)
 
 
-def spike_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+def spike_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF, history: DataFrame | None = None) -> DataFrame:
     """Rules whose per-minute count exceeded the threshold recently, outside the cooldown."""
     t = Tables(spark, data_dir)
     rules = reports.event_rules(t.alert_rules, default_threshold=5, default_window=5)
-    return monitoring.spike_alerts(t.game_events, rules, t.alert_history, as_of)
+    return monitoring.spike_alerts(t.game_events, rules, history or t.alert_history, as_of)
 
 
-def trailing_count_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+def trailing_count_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF, history: DataFrame | None = None) -> DataFrame:
     """Rules whose trailing-window count exceeded the threshold, outside the cooldown."""
     t = Tables(spark, data_dir)
     rules = reports.event_rules(t.alert_rules, default_threshold=5, default_window=5)
-    return monitoring.trailing_count_alerts(t.game_events, rules, t.alert_history, as_of)
+    return monitoring.trailing_count_alerts(t.game_events, rules, history or t.alert_history, as_of)
 
 
-def affected_user_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+def affected_user_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF, history: DataFrame | None = None) -> DataFrame:
     """Rules reaching too many distinct users in the last 15 minutes, outside the cooldown."""
     t = Tables(spark, data_dir)
     rules = reports.event_rules(t.alert_rules, default_threshold=10, default_window=15)
-    return monitoring.affected_user_alerts(t.game_events, rules, t.alert_history, as_of)
+    return monitoring.affected_user_alerts(t.game_events, rules, history or t.alert_history, as_of)
 
 
-def run_alert_job(spark: SparkSession, alerts: DataFrame, out_dir: str, as_of, channel: str = "#alerts") -> DataFrame:
-    """Append one history row per sent alert and one outbox message per alert; returns the alerts."""
-    stored = os.path.join(out_dir, "alerts")
-    path = replace_table(alerts, stored)
-    sent = spark.read.parquet(path)
-    append_table(monitoring.alert_history_rows(sent, as_of, channel=channel), os.path.join(out_dir, "alert_history"))
-    append_table(monitoring.alert_outbox(sent, as_of, channel), os.path.join(out_dir, "alert_outbox"))
-    return sent
+def run_alert_job(spark: SparkSession, data_dir: str, find: Callable[..., DataFrame], out_dir: str, as_of=ALERT_AS_OF, channel: str = "#alerts") -> DataFrame:
+    """Find alerts, append a history row and an outbox message for each, and return them.
+
+    Alerts sent by earlier runs into ``out_dir`` count for the cooldown, so a run that is repeated sends nothing again.
+    """
+    sent, columns = os.path.join(out_dir, "alert_history"), ["rule_id", "success", "execution_timestamp"]
+    history = Tables(spark, data_dir).alert_history.select(*columns)
+    if path_exists(spark, sent):
+        history = history.unionByName(spark.read.parquet(sent).select(*columns))
+    alerts = stored_table(find(spark, data_dir, as_of, history), os.path.join(out_dir, "alerts"))
+    append_table(monitoring.alert_history_rows(alerts, as_of, channel=channel), sent)
+    append_table(monitoring.alert_outbox(alerts, as_of, channel), os.path.join(out_dir, "alert_outbox"))
+    return alerts
 
 
 def affected_share(spark: SparkSession, data_dir: str, name="client_error", start="2026-01-30T00:00:00Z", end="2026-01-31T00:00:00Z") -> DataFrame:
@@ -134,11 +141,13 @@ def event_export_ingest(spark: SparkSession, data_dir: str, as_of="2026-02-01T00
 
 
 def event_export_job(spark: SparkSession, data_dir: str, out_path: str, as_of="2026-02-01T00:00:00Z") -> dict:
-    """Ingest export lines, count the skipped ones, append new event ids to the envelope table."""
+    """Append new event ids of the export lines to the envelope table and log lines kept and skipped and rows added."""
     lines = Tables(spark, data_dir).raw_exports
     counts = event_sources.count_skipped(lines).first().asDict()
     added = event_sources.append_new_events(spark, event_sources.ingest_exports(lines, as_of), out_path)
-    return {**counts, "added": added}
+    counts["added"] = added
+    append_table(spark.createDataFrame([counts], "skipped long, kept long, added long"), f"{out_path}_loads")
+    return counts
 
 
 def ad_revenue_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +155,13 @@ def ad_revenue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ingest_ad_revenue(Tables(spark, data_dir).ad_impressions)
 
 
-def ad_revenue_load_job(spark: SparkSession, data_dir: str, out_path: str) -> dict:
+def ad_revenue_load_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Store the ad revenue table by date and log how many report rows were kept and how many have no usable time."""
     rows = Tables(spark, data_dir).ad_impressions
-    counts = reports.count_undated(rows).first().asDict()
-    replace_table(reports.ingest_ad_revenue(rows), out_path, ["date"])
-    return counts
+    typed = reports.ingest_ad_revenue(rows)
+    replace_dates(typed, table)
+    append_table(reports.count_undated(rows).withColumn("loaded_at", F.current_timestamp()), os.path.join(table, "loads"))
+    return read_dates(spark, table, typed.schema)
 
 
 def ad_revenue_restatement(spark: SparkSession, data_dir: str, start="2026-01-30", end="2026-01-31") -> DataFrame:
@@ -163,12 +174,14 @@ def ad_revenue_restatement(spark: SparkSession, data_dir: str, start="2026-01-30
     return kept.unionByName(fresh.filter(F.col("date").between(lo, hi))).select(*AD_REVENUE_COLUMNS)
 
 
-def ad_revenue_restatement_job(spark: SparkSession, data_dir: str, table_path: str, start="2026-01-30", end="2026-01-31"):
-    """Replace a date range of the stored ad revenue table; returns the table and rows deleted/inserted."""
+def ad_revenue_restatement_job(spark: SparkSession, data_dir: str, table: str, start="2026-01-30", end="2026-01-31") -> DataFrame:
+    """Replace a date range of the stored ad revenue table by restated rows and log the rows deleted and inserted."""
     rows = Tables(spark, data_dir).ad_impressions
     fresh = reports.ingest_ad_revenue(rows.filter(F.col("report_file").endswith("_restated.csv")))
-    existing = read_snapshot(spark, table_path)
-    return reload_date_range(spark, existing, fresh, table_path, start, end)
+    counts = replace_dates(fresh, table, start, end)
+    log = spark.createDataFrame([(start, end, counts["rows_deleted"], counts["rows_inserted"])], "start string, end string, rows_deleted long, rows_inserted long")
+    append_table(log, os.path.join(table, "restatements"))
+    return read_dates(spark, table, fresh.schema)
 
 
 def ad_revenue_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -183,12 +196,6 @@ def liveops_calendar_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.parse_calendar(Tables(spark, data_dir).liveops_calendar)
 
 
-def liveops_calendar_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Replace the calendar table as a whole (a new snapshot) and return it."""
-    path = replace_table(liveops_calendar_import(spark, data_dir), out_path)
-    return spark.read.parquet(path)
-
-
 def calendar_in_period(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-31") -> DataFrame:
     """Calendar entries starting in, or overlapping, a period."""
     cal = liveops_calendar_import(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import MISSIONS_STATE, PURCHASE, lit_date, lit_ts
 from tidepool.operators import funnels, kpis, relational, rollups
-from tidepool.sources.sinks import refresh_partitions, replace_table
+from tidepool.sources.sinks import path_exists, refresh_partitions, replace_table
 from tidepool.sources.tables import Tables
 
 AS_OF = "2026-02-01"
@@ -231,10 +231,15 @@ def user_daily_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     )
 
 
-def event_summary_refresh_job(spark: SparkSession, events: DataFrame, path: str, as_of: str = AS_OF, trailing_days: int = 3) -> None:
-    d = lit_date(as_of)
-    recent = events.filter((F.col("date") >= F.date_sub(d, trailing_days)) & (F.col("date") <= d))
-    refresh_partitions(rollups.event_daily_summary(recent), path)
+def event_summary_refresh(spark: SparkSession, data_dir: str, path: str, as_of: str = AS_OF, trailing_days: int = 3) -> DataFrame:
+    """Replace the last ``trailing_days`` dates before ``as_of`` of the stored event summary, which the first run builds."""
+    events = Tables(spark, data_dir).game_events
+    if not path_exists(spark, path):
+        refresh_partitions(rollups.event_daily_summary(events), path)
+    recent = events.filter(F.col("date").between(F.date_sub(lit_date(as_of), trailing_days), F.date_sub(lit_date(as_of), 1)))
+    fresh = rollups.event_daily_summary(recent)
+    refresh_partitions(fresh, path)
+    return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
 
 
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,26 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import fraud, funnels
 from tidepool.plans import audit_jobs, cohort_reports, fraud_jobs, monitoring_jobs, product_reports, quality_jobs
 from tidepool.session import job_dir
-from tidepool.sources.sinks import replace_table, stored_table
+from tidepool.sources.sinks import stored_table
 from tidepool.sources.tables import Tables
 
 
 def spike_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spike alerts, with a history row and a message for each."""
-    alerts = monitoring_jobs.spike_alerts(spark, data_dir)
-    return monitoring_jobs.run_alert_job(spark, alerts, job_dir(spark, "spike_alerts"), monitoring_jobs.ALERT_AS_OF)
+    return monitoring_jobs.run_alert_job(spark, data_dir, monitoring_jobs.spike_alerts, job_dir(spark, "spike_alerts"))
 
 
 def trailing_count_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing-count alerts, with a history row and a message for each."""
-    alerts = monitoring_jobs.trailing_count_alerts(spark, data_dir)
-    return monitoring_jobs.run_alert_job(spark, alerts, job_dir(spark, "trailing_count_alerts"), monitoring_jobs.ALERT_AS_OF)
+    return monitoring_jobs.run_alert_job(spark, data_dir, monitoring_jobs.trailing_count_alerts, job_dir(spark, "trailing_count_alerts"))
 
 
 def affected_user_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affected-user alerts, with a history row and a message for each."""
-    alerts = monitoring_jobs.affected_user_alerts(spark, data_dir)
-    return monitoring_jobs.run_alert_job(spark, alerts, job_dir(spark, "affected_user_alerts"), monitoring_jobs.ALERT_AS_OF)
+    return monitoring_jobs.run_alert_job(spark, data_dir, monitoring_jobs.affected_user_alerts, job_dir(spark, "affected_user_alerts"))
 
 
 def temporary_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +35,7 @@ def temporary_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_revenue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad revenue table, stored by date."""
-    return stored_table(monitoring_jobs.ad_revenue_load(spark, data_dir), job_dir(spark, "ad_revenue"), ["date"])
+    return monitoring_jobs.ad_revenue_load_job(spark, data_dir, job_dir(spark, "ad_revenue"))
 
 
 def liveops_calendar_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +125,11 @@ def deletion_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ad revenue table after replacing the restated dates."""
     path = job_dir(spark, "ad_revenue")
-    replace_table(monitoring_jobs.ad_revenue_load(spark, data_dir), path, ["date"])
-    restated, _ = monitoring_jobs.ad_revenue_restatement_job(spark, data_dir, path)
-    return restated.select(*monitoring_jobs.AD_REVENUE_COLUMNS)
+    monitoring_jobs.ad_revenue_load_job(spark, data_dir, path)
+    return monitoring_jobs.ad_revenue_restatement_job(spark, data_dir, path).select(*monitoring_jobs.AD_REVENUE_COLUMNS)
+
+
+def event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event summary after its first build and a refresh of the last three dates."""
+    path = os.path.join(job_dir(spark, "event_daily_summary"), "summary")
+    return product_reports.event_summary_refresh(spark, data_dir, path)

@@ -91,29 +91,6 @@ def stored_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-def reload_date_range(
-    spark: SparkSession, existing: DataFrame | None, fresh: DataFrame, path: str, start, end, date_col: str = "date"
-) -> tuple[DataFrame, dict[str, int]]:
-    """Idempotently replace the inclusive date range ``[start, end]`` with ``fresh`` rows.
-
-    The fresh rows are computed (and counted) before anything is replaced;
-    in-range dates without fresh rows end up empty.  The result is written as
-    a new snapshot and returned with the rows deleted and inserted.
-    """
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    in_range = F.col(date_col).between(lo, hi)
-    fresh = fresh.filter(in_range)
-    staged = os.path.join(path, "_staging", uuid.uuid4().hex[:12])
-    fresh.write.mode("errorifexists").parquet(staged)
-    fresh = spark.read.parquet(staged)
-    inserted = fresh.count()
-    deleted = existing.filter(in_range).count() if existing is not None else 0
-    kept = existing.filter(~in_range) if existing is not None else None
-    result = fresh if kept is None else kept.unionByName(fresh.select(*kept.columns))
-    replace_table(result, path, [date_col])
-    return read_snapshot(spark, path), {"rows_deleted": deleted, "rows_inserted": inserted}
-
-
 def refresh_partitions(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Replace exactly the date partitions present in ``df`` (dynamic partition overwrite)."""
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
