@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import distinct_rows, pct, ratio
-from tidepool.operators import fraud, periods, revenue
+from tidepool.operators import fraud, periods, progression, revenue
 from tidepool.operators.monitoring import temporary_users
 from tidepool.plans.product_reports import AS_OF
 from tidepool.session import job_dir
@@ -61,3 +61,9 @@ def acquisition_fraud_cost(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
     groups = users.unionByName(spend).groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("installs", "suspects", "listed", "cost")])
     share = ratio(F.col("suspects"), F.col("installs"))
     return groups.select(*key, "installs", "suspects", "listed", pct(F.col("suspects"), F.col("installs")).alias("suspect_pct"), "cost", (F.col("cost") * share).alias("suspect_cost"))
+
+
+def chapter_progression_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per story chapter: who reaches it and how fast, who stops there, and its revenue."""
+    t = Tables(spark, data_dir)
+    return progression.chapter_progression(t.installs, t.game_events, as_of)
