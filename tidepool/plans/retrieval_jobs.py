@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import retrieval
+from tidepool.operators import retrieval, vector_index
+from tidepool.session import job_dir
+from tidepool.sources.sinks import stored_table
 from tidepool.sources.tables import GAME_TABLES, Tables
 
 CHUNK_ID_BASE = 1_000_000
@@ -55,3 +57,11 @@ def catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's column catalog (from the stored schemas) rendered as retrieval documents."""
     cat = observed_catalog(spark, data_dir).withColumn("column_description", F.lit(None).cast("string"))
     return retrieval.catalog_documents(cat)
+
+
+def filtered_vector_search(spark: SparkSession, data_dir: str, k: int = 8, min_score: float = 0.3) -> DataFrame:
+    """Each vector's most similar others of the same label, from an index that is stored first."""
+    vectors = Tables(spark, data_dir).embeddings
+    index = stored_table(vector_index.build_index(vectors), job_dir(spark, "vector_index"))
+    hits = vector_index.search_all(index, k, min_score)
+    return hits.join(vectors.select("vec_id", "label"), "vec_id").select("query_id", "rank", "vec_id", "score", "label")
