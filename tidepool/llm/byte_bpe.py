@@ -28,6 +28,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+# Chunks of text whose ids a worker keeps during a task: some tens of megabytes.
+REMEMBERED_CHUNKS = 200_000
+
+
 def build_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
@@ -49,7 +53,7 @@ class ByteBPE:
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(path)
-        self.encoder = ChunkEncoder(build_tokenizer(ranks, pattern), str)
+        self.encoder = ChunkEncoder(build_tokenizer(ranks, pattern), str, max_chunks=REMEMBERED_CHUNKS)
         table = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             table[rank] = token
@@ -119,11 +123,18 @@ def decode_documents(tokens: DataFrame, ranks_file: str) -> DataFrame:
     return tokens.mapInArrow(lambda batches: _decode(batches, ranks_file), with_columns(tokens, "decoded binary"))
 
 
-def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``decoded``, in one pass."""
-    docs = docs.drop("token_ids", "decoded")
-    both = with_columns(docs, "token_ids array<int>, decoded binary")
-    return docs.mapInArrow(lambda batches: _decode(_encode(batches, ranks_file), ranks_file), both)
+def encode_checked(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decodes_to_text``, whether these give the bytes of the text again (none for a null)."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encode(batches, ranks_file):
+            decoded = byte_bpe(ranks_file).decode(*_ids(batch.column("token_ids")))
+            texts = batch.column("text").cast(pa.binary())
+            same = [(text.as_py() or b"") == bytes(own) for text, own in zip(texts, decoded)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(same, pa.bool_())], [*batch.schema.names, "decodes_to_text"])
+
+    docs = docs.drop("token_ids", "decodes_to_text")
+    return docs.mapInArrow(check, with_columns(docs, "token_ids array<int>, decodes_to_text boolean"))
 
 
 def _ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
