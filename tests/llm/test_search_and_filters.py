@@ -1,6 +1,7 @@
 """Vector search, benchmark leaks, licenses, shards, URL filter, language identification and the pipeline."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -47,6 +48,42 @@ def test_edited_benchmark_items_are_found(table):
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [3, 4, 5]
 
 
+def test_items_of_all_lengths_are_found_like_by_brute_force(table):
+    rng = random.Random(4)
+    words = ["sun", "moon", "river", "a", "of", "stone", "42", "über"]
+    # made-up sentences; documents repeat some of them, with and without a wrong letter
+    sentences = [" ".join(rng.choice(words) for _ in range(rng.choice((1, 2, 3, 5, 12, 25)))) for _ in range(60)]
+    items = [(i % 38 if i % 4 else None, s) for i, s in enumerate(sentences[:40])]
+    docs = []
+    for i in range(120):
+        parts = [rng.choice(sentences) for _ in range(rng.randint(0, 5))]
+        if parts and i % 3 == 0:
+            at = rng.randrange(len(parts[0]))
+            parts[0] = parts[0][:at] + "x" + parts[0][at + 1 :]
+        docs.append((i, rng.choice((". ", "\n", ", ", " - ")).join(parts)))
+    expected = set()
+    for doc, text in docs:
+        runs = [" ".join(re.findall(r"\w+", part)) for part in re.split(r"[.\n]", text)]
+        whole = {" ".join(runs[i:j]) for i in range(len(runs)) for j in range(i + 1, len(runs) + 1)}
+        plain = " ".join(re.findall(r"\w+", text))
+        for name, item in items:
+            if item in whole if len(item) < 24 else decontamination.edit_distance(item, plain)[0] <= len(item) // 20:
+                expected.add((doc, item if name is None else name))
+    rows = decontamination.find_items(table(docs, "doc_id long, text string"), table(items, "item_id long, text string")).collect()
+    unnamed = [item for name, item in items if name is None]
+    numbers = table([(s,) for s in unnamed], "text string").selectExpr("text", "-shiftrightunsigned(xxhash64(text), 1) - 1 AS id").collect()
+    names = {r.id: r.text for r in numbers}
+    assert len(rows) > 50 and {(r.doc_id, names.get(r.item_id, r.item_id)) for r in rows} == expected
+
+
+def test_nothing_to_search_for_or_in(table):
+    docs = table([(1, "some text", "x"), (1, "some text", "x"), (None, None, None)], "doc_id long, text string, item_id string")
+    items = table([(1, None), (2, "?!"), (None, "")], "item_id long, text string")
+    assert decontamination.find_items(docs, items).count() == 0 and decontamination.without_items(docs, items).count() == 3
+    one = table([(1, "some text")], "item_id long, text string")
+    assert decontamination.find_items(docs, one).count() == 2 and decontamination.find_items(docs.limit(0), one).count() == 0
+
+
 def test_licenses_are_found_in_any_place_and_case(table):
     docs = [(1, "words " * 500 + "LICENSED under the Apache License, Version 2.0."), (2, "released under\nthe MIT license"), (3, "a license to the MIT people"), (4, None), (5, "")]
     found = license_scan.find_licenses(table(docs, "doc_id long, text string")).collect()

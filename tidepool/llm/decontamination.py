@@ -3,6 +3,9 @@
 An item may differ from its copy in ``errors`` characters.  Cut into ``errors + 1`` pieces, at least one piece of it is in
 the copy unchanged.  So exact hits of pieces give the places to look at, and Myers' bit-parallel algorithm computes the
 edit distance there.  Texts and items are compared in lower case with everything but letters and digits as one space.
+
+Short items are common words and phrases too.  They count only where they stand unchanged as whole lines, sentences,
+clauses after a colon or quotations.
 """
 
 from __future__ import annotations
@@ -17,15 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05
-# Shorter items are found in texts that have nothing to do with them.
-LEAST_CHARACTERS = 24
+# Items with fewer characters have to stand alone.
+SHORT_CHARACTERS = 24
 # Items that one pass over the documents looks for, in bytes; more items take more passes.
 PASS_BYTES = 32 << 20
 
 
 def normalised(texts: pa.Array) -> pa.Array:
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
-    return pc.utf8_trim(plain, " ")
+    """Letters and digits in lower case; between them a line feed where a line, sentence or quotation ends, else a space."""
+    marked = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r'[^\pL\pN]*[.!?:;"“”。！？\n\r\t][^\pL\pN]*', "\n")
+    return pc.utf8_trim(pc.replace_substring_regex(marked, r"[^\pL\pN\n]+", " "), " \n")
 
 
 def edit_distance(item: str, text: str) -> tuple[int, int]:
@@ -49,61 +53,75 @@ def edit_distance(item: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """Searches normalised texts for items given as (id, normalised text)."""
+    """Searches normalised texts for items given as (id, normalised text with spaces only)."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
         from ahocorasick import Automaton
 
-        pieces: dict[str, list[tuple[int, str, int, int]]] = {}
-        for name, item in items:
-            errors = math.floor(len(item) * error_rate)
+        self.items = items
+        pieces: dict[str, list[tuple[int, int, int]]] = {}
+        for number, (_, item) in enumerate(items):
+            errors = math.floor(len(item) * error_rate) if len(item) >= SHORT_CHARACTERS else 0
             cuts = [len(item) * i // (errors + 1) for i in range(errors + 2)]
             for start, end in zip(cuts, cuts[1:]):
-                pieces.setdefault(item[start:end], []).append((name, item, end, errors))
+                pieces.setdefault(item[start:end], []).append((number, end, errors))
         self.automaton = Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, places)
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> dict[int, tuple[int, int]]:
+    def find(self, marked: str) -> dict[int, tuple[int, int]]:
         """For each item found: the least distance, and the character of the normalised text at which that copy ends."""
+        text = marked.replace("\n", " ")
         found: dict[int, tuple[int, int]] = {}
         looked: dict[int, int] = {}
         for at, places in self.automaton.iter(text):
-            for name, item, end, errors in places:
+            for number, end, errors in places:
                 start = at + 1 - end
-                # a copy that starts within ``errors`` of one already looked at has been compared
-                if start == looked.get(name) or found.get(name, (1,))[0] == 0:
+                # a copy that starts at the place looked at last has been compared
+                if start == looked.get(number) or found.get(number, (1,))[0] == 0:
                     continue
-                looked[name] = start
-                first = max(0, start - errors)
-                if text.startswith(item, max(0, start)) and start >= 0:
-                    found[name] = 0, start + len(item)
+                looked[number] = start
+                item = self.items[number][1]
+                if len(item) < SHORT_CHARACTERS:
+                    if marked[start - 1 : start] in ("", "\n") and marked[at + 1 : at + 2] in ("", "\n"):
+                        found[number] = 0, at + 1
+                    continue
+                if start >= 0 and text.startswith(item, start):
+                    found[number] = 0, start + len(item)
                     continue
+                first = max(0, start - errors)
                 distance, stop = edit_distance(item, text[first : start + len(item) + errors])
-                if distance <= errors and distance < found.get(name, (errors + 1,))[0]:
-                    found[name] = distance, first + stop
-        return found
+                if distance <= errors and distance < found.get(number, (errors + 1,))[0]:
+                    found[number] = distance, first + stop
+        best: dict[int, tuple[int, int]] = {}
+        for number, hit in found.items():
+            name = self.items[number][0]
+            best[name] = min(hit, best.get(name, hit))
+        return best
+
 
+def item_passes(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items in lists of bounded size, one at a time, normalised; those without a letter or digit are left out.
 
-def item_passes(items: DataFrame) -> list[list[tuple[int, str]]]:
-    """The items in lists of bounded size, normalised; null and short ones are left out."""
-    items = items.where(F.col("text").isNotNull()).select("item_id", "text")
+    Items without an id get a negative one that follows from their text.
+    """
+    named = F.coalesce(F.col("item_id").cast("long"), -F.shiftrightunsigned(F.xxhash64("text"), 1) - 1)
+    items = items.where(F.col("text").isNotNull()).select(named.alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / PASS_BYTES))
-    lists = []
     for i in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).toArrow()
-        named = zip(rows["item_id"].to_pylist(), normalised(rows["text"].combine_chunks()).to_pylist())
-        lists.append(sorted({(name, text) for name, text in named if name is not None and len(text) >= LEAST_CHARACTERS}))
-    return lists
+        texts = pc.replace_substring(normalised(rows["text"].combine_chunks()), "\n", " ")
+        yield sorted({(name, text) for name, text in zip(rows["item_id"].to_pylist(), texts.to_pylist()) if text})
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and benchmark item (item_id, text) found in it.
 
     Returns doc_id, item_id, ``distance`` and ``end_at``, the character of the normalised text at which the best copy
-    ends.  Null and empty texts hold nothing; documents without an item have no row.
+    ends.  Null and empty texts hold nothing; documents without an item have no row.  Repeated documents have a row each,
+    items that share an id count as one, and without documents or items the result is empty.
     """
 
     def scan(listed):
@@ -123,7 +141,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold none of the items, with all their columns."""
+    """The documents that hold none of the items, with all their columns; all of them if there are no items."""
     for listed in item_passes(items):
         shared = docs.sparkSession.sparkContext.broadcast(listed)
 
