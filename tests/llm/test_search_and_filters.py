@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidepool.llm import decontamination, jaccard_join, language_id, license_scan, nearest_neighbours, sharding, url_filter
@@ -27,6 +28,20 @@ def test_nearest_neighbours_reach_brute_force(table):
     assert hits >= 0.9 * 300 and found.query_id.max() < 600
 
 
+def test_recall_over_shards_of_unequal_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(24000, 64))
+    vectors *= (rng.uniform(0.5, 2, 24000) / np.linalg.norm(vectors, axis=1))[:, None]
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": range(24000), "embedding": list(vectors)}))
+    found = nearest_neighbours.nearest(rows, rows.where("vec_id % 200 = 0"), 20).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argpartition(-scores, 20)[:20]) & set(own.vec_id))
+    assert hits >= 0.9 * 2400
+
+
 def test_edit_distance_equals_the_table_method():
     rng = random.Random(2)
     for _ in range(300):

@@ -1,11 +1,13 @@
 """Nearest neighbours by inner product, with a hierarchical navigable small-world graph for each shard.
 
-Vectors are dealt into shards of bounded size.  Each shard gets one graph, kept as flat arrays of neighbours and written
-as one row, so an index is a Parquet table.  Blocks of queries meet every shard, and the results of the shards are merged.
+Vectors are dealt into shards of bounded size and similar length.  Each shard gets one graph, kept as flat arrays of
+neighbours and written as one row, so an index is a Parquet table.  Blocks of queries meet every shard, and the results of
+the shards are merged.
 
 Nodes are numbered by their top layer, highest first: layer ``l`` is then the first so many nodes, and its neighbours are
 one matrix.  Inner products are made comparable between vectors of different length by one more component that brings
-all of them to the same length.  Equal vectors share a node.
+all of them to the same length.  That component says nothing about directions, so it has to stay small: this is why a shard
+holds similar lengths only.  Equal vectors share a node.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from tidepool.llm.frames import stored
 
 LINKS = 16
 NONE = -1
+# The longest vector of a shard is at most this many times as long as its shortest.
+LENGTH_RATIO = 1.25
 
 
 def top(scores: np.ndarray, count: int) -> np.ndarray:
@@ -135,8 +139,13 @@ def build_index(vectors: DataFrame, count: int, shard_rows: int = 8192) -> DataF
     different dimension get shards of their own.
     """
     vectors = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>"), F.size("embedding").alias("dimension"))
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.lit(shards)).cast("int"))
+    largest = F.array_max(F.transform("embedding", F.abs))  # squares of very large or small components would not be finite
+    length = F.log(largest) + F.log(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))) / 2
+    vectors = vectors.withColumn("band", F.floor(length / math.log(LENGTH_RATIO)).cast("int"))
+    bands = vectors.groupBy("dimension", "band").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
+    # a row for each dimension and band: a few thousand at most for one dimension
+    vectors = vectors.join(F.broadcast(bands), ["dimension", "band"])
+    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.col("shards")).cast("int")).drop("shards")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
@@ -145,12 +154,12 @@ def build_index(vectors: DataFrame, count: int, shard_rows: int = 8192) -> DataF
         members = pd.DataFrame({"node": np.argsort(order)[node.ravel()], "vec_id": rows.vec_id.to_numpy()})
         members = members[members.groupby("node").cumcount() <= count]
         graph = Graph.build(values[order])
-        record = {"dimension": values.shape[1], "shard": rows.shard.iloc[0], "vectors": graph.vectors.tobytes(), "layers": [x.tobytes() for x in graph.layers]}
+        record = {"dimension": values.shape[1], "band": rows.band.iloc[0], "shard": rows.shard.iloc[0], "vectors": graph.vectors.tobytes(), "layers": [x.tobytes() for x in graph.layers]}
         record |= {"nodes": members.node.to_numpy(np.int64).tobytes(), "ids": members.vec_id.to_numpy(np.int64).tobytes()}
         return pd.DataFrame([record])
 
-    schema = "dimension int, shard int, vectors binary, layers array<binary>, nodes binary, ids binary"
-    return vectors.groupBy("dimension", "shard").applyInPandas(build, schema)
+    schema = "dimension int, band int, shard int, vectors binary, layers array<binary>, nodes binary, ids binary"
+    return vectors.groupBy("dimension", "band", "shard").applyInPandas(build, schema)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int, width: int = 160, block_rows: int = 512) -> DataFrame:
@@ -163,7 +172,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int, width: int = 160
     queries = queries.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>"), F.size("embedding").alias("dimension"))
     blocks = max(1, math.ceil(queries.count() / block_rows))
     queries = queries.groupBy("dimension", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    met = queries.join(index.select("dimension", "shard"), "dimension").repartition("dimension", "shard").join(index, ["dimension", "shard"])
+    met = queries.join(index.select("dimension", "band", "shard"), "dimension").repartition("dimension", "band", "shard").join(index, ["dimension", "band", "shard"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
