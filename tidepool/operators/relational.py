@@ -178,9 +178,9 @@ def error_context(events: DataFrame, tolerance_minutes: float = 10.0, bucket_ms:
 
 
 def asof_segment(
-    left: DataFrame, right: DataFrame, key: str = "distinct_id", lookback_days: int = 7
+    left: DataFrame, right: DataFrame, key: str = "distinct_id", lookback_days: int | None = 7
 ) -> DataFrame:
-    """For each left row, the latest right row with a strictly smaller time (within the lookback).
+    """For each left row, the latest right row with a strictly smaller time (within the lookback, if there is one).
 
     ``left``: key, ts, date, plus payload columns ``l_*``; ``right``: key,
     ts, date, payload ``r_*``.  Both are unioned and scanned once in time
@@ -209,7 +209,8 @@ def asof_segment(
     cal = cal.filter(F.col("_is_left")).select(key, "date", "_prev_day_last")
     lefts = u.filter(F.col("_side") == 0).join(cal, [key, "date"], "left")
     best = F.coalesce(F.col("_last_in_day"), F.col("_prev_day_last"))
-    lefts = lefts.withColumn("_m", F.when(F.col("date").isNotNull() & (F.datediff(F.col("date"), best["r_date"]) <= lookback_days), best))
+    recent = F.lit(True) if lookback_days is None else F.datediff(F.col("date"), best["r_date"]) <= lookback_days
+    lefts = lefts.withColumn("_m", F.when(F.col("date").isNotNull() & recent, best))
     return lefts.select(key, "ts", "date", *l_cols, *[F.col(f"_m.{c}").alias(c) for c in r_cols], F.col("_m.r_ts").alias("r_ts"))
 
 

@@ -1,11 +1,14 @@
-"""Revenue in one currency and from two sides: exchange rates by day, store sales in dollars, ad revenue of client and network."""
+"""Revenue in one currency and from two sides: exchange rates by day, store sales in dollars, ad revenue of client and network,
+and what configuration segments earn.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.columns import AD_REVENUE, PURCHASE, clean_events, distinct_rows, not_test_price, strip_all
+from tidepool.functions.columns import AD_REVENUE, CONFIG_LOADED, PURCHASE, clean_events, distinct_rows, event_time, not_test_price, strip_all
+from tidepool.operators.relational import asof_segment
 from tidepool.sources.reports import ingest_ad_revenue
 
 
@@ -93,3 +96,39 @@ def reconcile_ad_revenue(events: DataFrame, impressions: DataFrame, ad_format: s
         "date", F.col("client_rows").alias("client_events"), "client_revenue", F.col("network_rows").alias("network_impressions"), "network_revenue",
         (F.col("client_revenue") - F.col("network_revenue")).alias("revenue_gap"), "matched_users", "client_only_users", "network_only_users",
     )
+
+
+def segment_loads(events: DataFrame) -> DataFrame:
+    """Each configuration load of a user with its distinct (config_type, config_segment) ``pairs``; loads at one time are one.
+
+    Text that is no JSON array is no load.  Elements without both names as JSON strings are passed over.
+    """
+    loads = events.where((F.col("mp_event_name") == CONFIG_LOADED) & F.col("distinct_id").isNotNull())
+    loads = loads.withColumn("_json", F.try_parse_json("active_segments")).where(F.schema_of_variant("_json").startswith("ARRAY"))
+    is_text = lambda e, k: F.coalesce(F.schema_of_variant(F.try_variant_get(e, f"$.{k}", "variant")) == "STRING", F.lit(False))
+    named = F.filter(F.try_variant_get("_json", "$", "array<variant>"), lambda e: is_text(e, "config_type") & is_text(e, "config_segment"))
+    pair = lambda e: F.struct(*[F.try_variant_get(e, f"$.{k}", "string").alias(k) for k in ("config_type", "config_segment")])
+    loads = loads.select("distinct_id", F.col("res_timestamp").alias("ts"), F.transform(named, pair).alias("pairs"))
+    return loads.groupBy("distinct_id", "ts").agg(F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+
+
+def segment_revenue(events: DataFrame) -> DataFrame:
+    """Users, payers and revenue of each configuration segment while it was loaded in the users' clients.
+
+    A purchase or an ad view counts for all segments of the user's latest load before it.
+    """
+    loads = segment_loads(events)
+    day = event_time("ts").cast("date").alias("date")
+    paid = (F.col("mp_event_name") == PURCHASE) & not_test_price()
+    earned = events.where((paid | (F.col("mp_event_name") == AD_REVENUE)) & F.col("distinct_id").isNotNull() & F.col("res_timestamp").isNotNull())
+    earned = clean_events(earned, ["distinct_id", "res_timestamp", "mp_event_name", "price_usd", "revenue"])
+    bought = F.col("mp_event_name") == PURCHASE
+    value = F.coalesce(F.when(bought, F.col("price_usd")).otherwise(F.col("revenue")), F.lit(0.0))
+    earned = earned.select("distinct_id", F.col("res_timestamp").alias("ts"), bought.alias("l_paid"), value.alias("l_value")).select("*", day)
+    placed = asof_segment(earned, loads.where("ts IS NOT NULL").select("distinct_id", "ts", day, F.col("pairs").alias("r_pairs")), lookback_days=None)
+    listed = loads.select("distinct_id", F.explode("pairs").alias("pair"), F.lit(False).alias("paid"), F.lit(0.0).alias("value"))
+    used = placed.select("distinct_id", F.explode("r_pairs").alias("pair"), F.col("l_paid").alias("paid"), F.col("l_value").alias("value"))
+    users = listed.unionByName(used).groupBy("pair", "distinct_id").agg(F.max("paid").alias("paid"), F.sum("value").alias("value"))
+    return users.groupBy("pair.config_type", "pair.config_segment").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if("paid").alias("payers"), F.sum("value").alias("revenue")
+    )

@@ -67,3 +67,8 @@ def chapter_progression_report(spark: SparkSession, data_dir: str, as_of=AS_OF)
     """Per story chapter: who reaches it and how fast, who stops there, and its revenue."""
     t = Tables(spark, data_dir)
     return progression.chapter_progression(t.installs, t.game_events, as_of)
+
+
+def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each configuration segment earns while it is loaded in its users' clients."""
+    return revenue.segment_revenue(Tables(spark, data_dir).game_events)
