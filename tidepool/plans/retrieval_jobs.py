@@ -48,13 +48,15 @@ def rerank_hits(spark: SparkSession, data_dir: str, first: int = 10, top_n: int
 
 
 def observed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of the warehouse with their types and what they hold."""
     t = Tables(spark, data_dir)
     tables = {name: getattr(t, name) for name in GAME_TABLES}
-    return retrieval.schema_rows(spark, tables, {"game_events": ["date"]})
+    statistics = stored_table(retrieval.column_statistics(tables), job_dir(spark, "column_statistics"))
+    return retrieval.schema_rows(spark, tables, {"game_events": ["date"]}).join(statistics, ["column_name", "related_table"], "left")
 
 
 def catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's column catalog (from the stored schemas) rendered as retrieval documents."""
+    """The warehouse's column catalog, with what each column holds, rendered as retrieval documents."""
     cat = observed_catalog(spark, data_dir).withColumn("column_description", F.lit(None).cast("string"))
     return retrieval.catalog_documents(cat)
 
