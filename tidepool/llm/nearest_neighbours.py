@@ -139,9 +139,11 @@ def build_index(vectors: DataFrame, count: int, shard_rows: int = 8192) -> DataF
     different dimension get shards of their own.
     """
     vectors = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>"), F.size("embedding").alias("dimension"))
-    largest = F.array_max(F.transform("embedding", F.abs))  # squares of very large or small components would not be finite
+    # squares of very large components would not be finite; a column of its own is computed once a row, not once a component
+    vectors = vectors.withColumn("largest", F.array_max(F.transform("embedding", F.abs)))
+    largest = F.col("largest")
     length = F.log(largest) + F.log(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))) / 2
-    vectors = vectors.withColumn("band", F.floor(length / math.log(LENGTH_RATIO)).cast("int"))
+    vectors = vectors.withColumn("band", F.floor(length / math.log(LENGTH_RATIO)).cast("int")).drop("largest")
     bands = vectors.groupBy("dimension", "band").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
     # a row for each dimension and band: a few thousand at most for one dimension
     vectors = vectors.join(F.broadcast(bands), ["dimension", "band"])
