@@ -11,8 +11,6 @@ from tidepool.llm.queries import tokenizer_file
 from tidepool.sources.tables import read_table
 
 
-# Labelled texts that set the least score of a known language; at most a quarter of all.
-HELD_OUT = 5000
 # Ids that are broadcast, at most.
 MOST_BROADCAST = 1_000_000
 
@@ -20,16 +18,22 @@ MOST_BROADCAST = 1_000_000
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach.
 
-    A document goes if it has no letter, or a score clearly below those of held-out texts whose language was told right.
-    Without labels to learn from, all documents with a letter stay.
+    Two networks learn from one half of the labelled texts each, and each judges the other half, so that all of them teach
+    and all of them, unseen, set the least score.  A document goes if it has no letter, or a score clearly below those of
+    the labelled texts whose language was told right.  Without labels to learn from, all documents with a letter stay.
     """
-    share = min(0.25, HELD_OUT / max(docs.count(), 1))
-    held_out = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    network = language_id.train(docs.where(~held_out))
-    if network is None:
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    networks = [language_id.train(docs.where(half == i)) for i in (0, 1)]
+    if networks == [None, None]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    least = language_id.least_score(docs.where(held_out), network)
-    return language_id.predict(docs, network).where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    first, second = (network or other for network, other in zip(networks, reversed(networks)))
+    judged = language_id.predict(docs.where(half == 0), second).unionByName(language_id.predict(docs.where(half == 1), first))
+    judged = stored(judged, "judged_languages")
+    least = language_id.least_score(judged, max(len(first.languages), len(second.languages)))
+    # only one of the networks knows these, and it does not judge the texts that taught them
+    rare = sorted({*first.languages} ^ {*second.languages})
+    known = (F.col("score") >= least) | F.coalesce(F.col("lang").isin(rare), F.lit(False))
+    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & known).select(*docs.columns)
 
 
 def with_own_keys(docs: DataFrame) -> DataFrame:

@@ -172,6 +172,31 @@ def test_the_score_decides_which_languages_are_known(spark, table):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()} == {*range(400), 900}
 
 
+def test_every_labelled_text_teaches_and_sets_the_least_score(spark, table, monkeypatch):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    words = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
+    # made-up languages with an alphabet each
+    docs = table([(i, words("abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two") for i in range(300)], "doc_id long, text string, lang string")
+    taught, judged = [], []
+    learn, least = language_id.learn_all, language_id.least_score
+    monkeypatch.setattr(language_id, "learn_all", lambda network, rows: (taught.extend(r.text for r in rows.collect()), learn(network, rows))[1])
+    monkeypatch.setattr(language_id, "least_score", lambda rows, n: (judged.extend(r.text for r in rows.collect()), least(rows, n))[1])
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 300
+    texts = sorted(r.text for r in docs.collect())
+    assert sorted(taught) == texts and sorted(judged) == texts
+
+
+def test_windows_beyond_the_first_sample_change_the_network(table):
+    # made-up texts: only rows past the first sample of a language hold the letter q
+    docs = table([(i, ("ab " if i % 2 else "yz ") * 40, "one" if i % 2 else "two") for i in range(40)], "doc_id long, text string, lang string")
+    first = language_id.first_network(docs, rows_per_language=5)
+    more = docs.unionByName(table([(99, "qq " * 200, "one")], "doc_id long, text string, lang string"))
+    q = lambda network: [t[:, ord("q")].tolist() for t in network.tables]
+    assert q(language_id.learn_all(first, docs)) == q(first) != q(language_id.learn_all(first, more))
+
+
 def test_pipeline_keeps_clean_documents_only(spark, data_root):
     import corpus_pipeline
 
