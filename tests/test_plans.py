@@ -55,3 +55,12 @@ def test_the_log_is_summed_up_per_user_before_it_meets_installs(spark, small_dir
 def test_overlapping_periods_read_the_log_once(spark, small_dir):
     text = plan_text(business_reports.liveops_performance(spark, small_dir))
     assert len([line for line in text.splitlines() if "FileScan" in line and "res_timestamp" in line]) == 1
+
+
+def test_detectors_do_not_send_all_users_through_the_driver(spark, small_dir):
+    from tidepool.operators import fraud
+    from tidepool.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    plan = fraud.suspicious_price(t.game_events, t.installs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -132,9 +132,10 @@ def _events(events, cols: Sequence[str], since=SINCE, names=None) -> DataFrame:
 def _installed(found: DataFrame, users: DataFrame) -> DataFrame:
     """Flagged users who installed the game.
 
-    Detectors sum up the log per user first, so a user with very many events reaches this join as one row.
+    Detectors sum up the log per user first, so a user with very many events reaches this join as one row.  Both sides stay
+    in the tasks: each detector would otherwise send the ids of all users through the driver.
     """
-    return found.join(users.select("distinct_id"), "distinct_id", "left_semi")
+    return found.join(users.select("distinct_id").hint("merge"), "distinct_id", "left_semi")
 
 
 def fast_progression(events: DataFrame, users: DataFrame, chapter: int = 20, hours: int = 24, since=SINCE) -> DataFrame:
