@@ -1,12 +1,14 @@
 """Repeated passages and similar documents against brute force over small corpora made up for the test."""
 
 import hashlib
+import os
 import random
 import re
 
 import pytest
 
 from tidepool.llm import jaccard_join, repeated_passages
+from tidepool.llm.frames import stored
 
 
 def made_up_corpus(seed: int) -> list[tuple[int, str | None]]:
@@ -42,6 +44,17 @@ def test_repeated_passages_equal_brute_force(table, seed, length):
     assert {r.doc_id: tuple(r)[1:] for r in found} == without_repeats(docs, length)
 
 
+def test_stored_texts_take_less_room_than_a_plain_copy(table, tmp_path):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9))) for _ in range(2000)]
+    docs = table([(i, " ".join(rng.choices(words, k=200))) for i in range(600)], "doc_id long, text string", 1)
+    docs.write.parquet(str(tmp_path / "plain"))
+    kept = stored(docs, "texts")
+    size = lambda files: sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+    assert size(kept.inputFiles()) < 0.8 * size(docs.sparkSession.read.parquet(str(tmp_path / "plain")).inputFiles())
+    assert sorted(kept.collect()) == sorted(docs.collect())
+
+
 def test_texts_stay_valid_and_keep_other_columns(table):
     text = "".join(chr(0xC0 + i * i % 61) for i in range(80))
     rows = [(1, text, "a"), (2, "x" + text[:60], "b"), (3, text, "c"), (None, "short", None), (4, None, "d")]

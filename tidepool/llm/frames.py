@@ -17,9 +17,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the cluster's shared one and read it back.
 
     What follows then starts from files that every executor can read: a lost executor costs one task, not the job.
+    Whole texts are stored in several steps; Zstandard takes a third less room for them than the default codec.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
